@@ -18,11 +18,10 @@ def latest_item_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_ITEM_STATUS_SQL = """
-SELECT request_id, item_no,
-       arg_max(dataset, (event_time, event_id)) AS dataset, arg_max(action, (event_time, event_id)) AS action,
-       arg_max(status, (event_time, event_id)) AS status, arg_max(rows_written, (event_time, event_id)) AS rows_written,
-       max(event_time) AS event_time
-FROM (SELECT DISTINCT * FROM run_events) GROUP BY request_id, item_no
+SELECT request_id, item_no, dataset, action, status, rows_written, event_time
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id, item_no ORDER BY event_time DESC, event_id DESC) AS rn
+      FROM (SELECT DISTINCT * FROM run_events))
+WHERE rn = 1
 """
 
 

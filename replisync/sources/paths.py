@@ -54,3 +54,14 @@ def data_files(spark: SparkSession, path: str) -> list[Entry]:
     """Data files directly inside ``path``: no directories, no ``_`` or ``.`` names."""
     return [e for e in list_dir(spark, path)
             if not e.is_dir and not e.name.startswith(("_", "."))]
+
+
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file (replacing an earlier one at the same path)."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        if text:
+            out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
