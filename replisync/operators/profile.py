@@ -140,50 +140,56 @@ def row_checksum(columns: list[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def bucket_checksums(df: DataFrame, key: str, origin: int, width: int, columns: list[str]) -> DataFrame:
-    """Per key range ``[origin + bucket * width, origin + (bucket + 1) * width)``: rows, key bounds and
-    an order-free checksum (sum of row hashes as an exact decimal).  Rows with a
+def bucket_checksums(df: DataFrame, key: str, splits: list[float], columns: list[str]) -> DataFrame:
+    """Per key range (``splits`` are the range bounds): rows, key bounds and an
+    order-free checksum (sum of row hashes as an exact decimal).  Rows with a
     NULL key form bucket NULL."""
-    k = col(key).cast("bigint")
-    bucket = F.floor((k - F.lit(origin)) / F.lit(width)).cast("bigint")
+    from pyspark.ml.feature import Bucketizer
     h = row_checksum(columns).cast("decimal(38,0)")
-    return (df.select(bucket.alias("bucket"), k.alias("__k"), h.alias("__h"))
+    keyed = df.select(col(key).cast("double").alias("__kd"), col(key).cast("bigint").alias("__k"), h.alias("__h"))
+    ranged = Bucketizer(splits=splits, inputCol="__kd", outputCol="__b", handleInvalid="keep").transform(
+        keyed.fillna(float("nan"), subset=["__kd"]))
+    bucket = F.when(F.col("__k").isNotNull(), F.col("__b").cast("int"))
+    return (ranged.select(bucket.alias("bucket"), "__k", "__h")
             .groupBy("bucket")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.min("__k").alias("key_min"),
                  F.max("__k").alias("key_max"), F.sum("__h").alias("checksum")))
 
 
 def bucket_checksum_compare(source: DataFrame, replica: DataFrame, key: str,
-                            buckets: int = 1024) -> DataFrame:
+                            buckets: int = 256, relative_error: float = 0.001) -> DataFrame:
     """Compare per-key-range row counts and checksums of a source and its replica.
 
-    The bucket width is fixed from the source key's range so that about
-    ``buckets`` ranges cover it.  Each side collapses to one row per bucket
-    before anything is shuffled, so the comparison costs two scans and a tiny
-    join.  Returns every bucket present on either side with ``matches``; a
-    mismatching bucket names a key range worth a full row comparison.
+    Range bounds are approximate quantiles of the source key (one pass over
+    that column), so ranges hold similar row counts however the keys are
+    spread.  Each side collapses to one row per range before anything is
+    shuffled, so the comparison costs two scans and a tiny join.  Returns
+    every range present on either side with ``matches``; a mismatching range
+    is where a full row comparison is worth running.  The key must be numeric.
     """
     r = align_to_schema(replica, source.schema, lenient=True)
-    bounds = source.agg(F.min(col(key)).alias("lo"), F.max(col(key)).alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({float(x) for x in source.select(col(key).cast("double").alias("k"))
+                   .approxQuantile("k", probs, relative_error)})
+    splits = [float("-inf")] + cuts + [float("inf")]
     cols = source.columns
-    s = bucket_checksums(source, key, int(lo), width, cols).select(
+    s = bucket_checksums(source, key, splits, cols).select(
         "bucket", F.col("rows").alias("source_rows"), F.col("key_min").alias("s_min"),
         F.col("key_max").alias("s_max"), F.col("checksum").alias("source_checksum"))
-    t = bucket_checksums(r, key, int(lo), width, cols).select(
+    t = bucket_checksums(r, key, splits, cols).select(
         "bucket", F.col("rows").alias("replica_rows"), F.col("key_min").alias("r_min"),
         F.col("key_max").alias("r_max"), F.col("checksum").alias("replica_checksum"))
     j = s.join(t, s["bucket"].eqNullSafe(t["bucket"]), "full_outer")
     b = F.coalesce(s["bucket"], t["bucket"])
+    bounds = F.array(*[F.lit(x) for x in splits])
     z = F.lit(0).cast("bigint")
     src_rows, rep_rows = F.coalesce("source_rows", z), F.coalesce("replica_rows", z)
-    matches = (src_rows == rep_rows) & F.coalesce(F.col("source_checksum") == F.col("replica_checksum"),
-                                                  F.col("source_checksum").isNull() & F.col("replica_checksum").isNull())
+    same_sum = F.coalesce(F.col("source_checksum") == F.col("replica_checksum"),
+                          F.col("source_checksum").isNull() & F.col("replica_checksum").isNull())
     return j.select(
         b.alias("bucket"),
-        F.when(b.isNotNull(), b * width + int(lo)).alias("range_start"),
-        F.when(b.isNotNull(), (b + 1) * width + int(lo) - 1).alias("range_end"),
+        F.when(b.isNotNull(), F.element_at(bounds, b + 1)).alias("range_from"),
+        F.when(b.isNotNull(), F.element_at(bounds, b + 2)).alias("range_to"),
         F.least("s_min", "r_min").alias("key_min"), F.greatest("s_max", "r_max").alias("key_max"),
         src_rows.alias("source_rows"), rep_rows.alias("replica_rows"),
-        F.col("source_checksum"), F.col("replica_checksum"), matches.alias("matches"))
+        F.col("source_checksum"), F.col("replica_checksum"), ((src_rows == rep_rows) & same_sum).alias("matches"))

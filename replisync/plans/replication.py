@@ -46,6 +46,7 @@ class Sources:
     landing: str | None = None
     jdbc_url: str | None = None
     jdbc_properties: dict[str, str] = field(default_factory=dict)
+    jdbc_partitions: int = 8
     table_format: str = "parquet"
     csv_options: dict[str, str] = field(default_factory=dict)
 
@@ -100,12 +101,12 @@ class Replicator:
         self._landing = None
 
     # -- source lookup -------------------------------------------------
-    def _lake_path(self, name: str) -> str | None:
+    def lake_path(self, name: str) -> str | None:
         if self._lake is None:
             self._lake = lake_tables(self.spark, self.sources)
         return self._lake.get(name)
 
-    def _landing_path(self, name: str) -> str | None:
+    def landing_path(self, name: str) -> str | None:
         if self._landing is None:
             self._landing = landing_files(self.spark, self.sources)
         found = self._landing.get(name, [])
@@ -113,6 +114,20 @@ class Replicator:
             raise ValueError(f"landing dataset {name!r} is ambiguous: {sorted(found)}")
         return found[0] if found else None
 
+    def jdbc_source(self, name: str) -> DataFrame:
+        """A database table, read in parallel slices over its numeric key when
+        the definition names one (one connection per slice)."""
+        url, props = self.sources.jdbc_url, self.sources.jdbc_properties
+        schema = jdbc_scan(self.spark, url, name, props).schema
+        try:
+            keys = self._keys("sql_server", name)
+        except MissingDefinitionError:
+            keys = []
+        numeric = {f.name for f in schema.fields if f.dataType.typeName() in ("long", "integer", "short")}
+        if keys and keys[0] in numeric and self.sources.jdbc_partitions > 1:
+            return jdbc_scan(self.spark, url, name, props, keys[0], self.sources.jdbc_partitions)
+        return jdbc_scan(self.spark, url, name, props)
+
     def _keys(self, kind: str, name: str) -> list[str]:
         stem = name.rsplit(".", 1)[-1] if kind == "sql_server" else name
         keys = self.definitions.get(f"{stem}.json")
@@ -129,12 +144,12 @@ class Replicator:
         if not name:
             return ItemResult(item_no, kind, name, "source_missing", "skipped")
         if kind == "dbfs_delta":
-            path = self._lake_path(name)
+            path = self.lake_path(name)
             if path is None:
                 return ItemResult(item_no, kind, name, "source_missing", "skipped")
             source = self.spark.read.format(self.sources.table_format).load(path)
         elif kind == "csv":
-            path = self._landing_path(name)
+            path = self.landing_path(name)
             if path is None:
                 return ItemResult(item_no, kind, name, "source_missing", "skipped")
             source = None
@@ -142,7 +157,7 @@ class Replicator:
             if not self.sources.jdbc_url or not jdbc_table_exists(
                     self.spark, self.sources.jdbc_url, name, self.sources.jdbc_properties):
                 return ItemResult(item_no, kind, name, "source_missing", "skipped")
-            source = jdbc_scan(self.spark, self.sources.jdbc_url, name, self.sources.jdbc_properties)
+            source = self.jdbc_source(name)
 
         if not self.store.exists(folder, name):
             if kind == "csv":
