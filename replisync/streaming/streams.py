@@ -35,11 +35,14 @@ def _start(df: DataFrame, sink: VersionedSink, checkpoint: str, mode: str,
 
 
 def replace_by_key(keys: list[str]):
-    """Combine for update-mode aggregations: changed rows replace their key."""
+    """Combine for update-mode aggregations: changed rows replace their key
+    (NULL key values match each other, as grouping treats them)."""
     def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         if current is None:
             return batch
-        return current.join(batch.select(*[col(k) for k in keys]), keys, "left_anti").unionByName(batch)
+        changed = batch.select(*[col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+        cond = [current[k].eqNullSafe(changed[f"__k{i}"]) for i, k in enumerate(keys)]
+        return current.join(changed, cond, "left_anti").unionByName(batch)
     return combine
 
 
@@ -69,21 +72,27 @@ TOTAL_KEYS = ["source_type", "dataset"]
 
 
 def start_dataset_rows(spark: SparkSession, events: str, location: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, duplicate_window: str = "1 day",
+                       max_files_per_trigger: int | None = None, duplicate_window: str | None = None,
                        trigger_available: bool = True) -> StreamingQuery:
     """Running totals of rows written and loads per dataset.
 
-    Repeated deliveries are removed by ``event_id`` within a watermark on
-    ``logged_at``: the log is in ``logged_at`` order, so only a repeat can fall
-    behind the watermark, and the de-duplication state stays bounded.  The
-    watermark needs a zoned timestamp, so ``logged_at`` is read in the session
-    time zone for that purpose only.
+    Repeated deliveries count once.  By default every ``event_id`` seen is
+    kept in the de-duplication state, which is exact for any arrival order;
+    the state grows with the number of events (use the RocksDB state store
+    for a long-lived log).  When the log is known to arrive in ``logged_at``
+    order, ``duplicate_window`` bounds the state instead: repeats are removed
+    within a watermark on ``logged_at`` that far behind the newest event, and
+    anything older than the watermark, which can only be a repeat, is dropped.
     """
-    ev = (_read(spark, events, max_files_per_trigger)
-          .withColumn("__logged", F.col("logged_at").cast("timestamp"))
-          .withWatermark("__logged", duplicate_window)
-          .dropDuplicatesWithinWatermark(["event_id"])
-          .filter(F.col("status") == "succeeded"))
+    ev = _read(spark, events, max_files_per_trigger)
+    if duplicate_window:
+        # the watermark needs a zoned timestamp; logged_at is read in the session zone for it
+        ev = (ev.withColumn("__logged", F.col("logged_at").cast("timestamp"))
+              .withWatermark("__logged", duplicate_window)
+              .dropDuplicatesWithinWatermark(["event_id"]))
+    else:
+        ev = ev.dropDuplicates(["event_id"])
+    ev = ev.filter(F.col("status") == "succeeded")
     df = ev.groupBy(*TOTAL_KEYS).agg(
         F.sum(F.coalesce("rows_written", F.lit(0))).cast("bigint").alias("rows_written"),
         F.count_if(F.col("action").isin("full_load", "merge")).cast("bigint").alias("loads"))
