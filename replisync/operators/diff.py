@@ -198,31 +198,22 @@ def snapshot_change_set(old: DataFrame, new: DataFrame, keys: list[str]) -> Data
     ``insert`` (key only in new, new values), ``delete`` (key only in old, one
     row per old row with its values), ``update`` (key in both and some old row
     differs, one row with the new values).  Old rows with a NULL key are not
-    keyed and take no part.
+    keyed and take no part.  Built from one inner join and two anti joins,
+    all of which adaptive execution can split when a key is hot.
     """
     o = align_to_schema(old, new.schema, lenient=True).filter(all_not_null(keys))
-    n = new
+    n = new.filter(all_not_null(keys))
     value_cols = [c for c in new.columns if c not in keys]
-    os_ = o.select(*[col(k) for k in keys], F.lit(True).alias("__in_o"),
-                   *[col(c).alias(f"__o_{i}") for i, c in enumerate(value_cols)])
-    ns_ = n.select(*[col(k) for k in keys], F.lit(True).alias("__in_n"),
-                   *[col(c).alias(f"__n_{i}") for i, c in enumerate(value_cols)])
-    j = os_.join(ns_, keys, "full_outer")
+    kc = [col(k) for k in keys]
+    os_ = o.select(*kc, *[col(c).alias(f"__o_{i}") for i, c in enumerate(value_cols)])
     changed = F.lit(False)
-    for i in range(len(value_cols)):
-        changed = changed | differs(F.col(f"__o_{i}"), F.col(f"__n_{i}"))
-
-    def values(prefix):
-        return [F.col(f"{prefix}{i}").alias(c) for i, c in enumerate(value_cols)]
-
+    for i, c in enumerate(value_cols):
+        changed = changed | differs(F.col(f"__o_{i}"), col(c))
+    updated_keys = (n.join(os_, keys, "inner").filter(changed).select(*kc).distinct())
     order = new.columns
-    inserts = j.filter(F.col("__in_o").isNull()).select(*[col(k) for k in keys], *values("__n_"),
-                                                         F.lit("insert").alias("change"))
-    deletes = j.filter(F.col("__in_n").isNull()).select(*[col(k) for k in keys], *values("__o_"),
-                                                         F.lit("delete").alias("change"))
-    updates = (j.filter(F.col("__in_o") & F.col("__in_n") & changed)
-               .select(*[col(k) for k in keys], *values("__n_"), F.lit("update").alias("change"))
-               .dropDuplicates(keys))
+    inserts = n.join(o.select(*kc), keys, "left_anti").withColumn("change", F.lit("insert"))
+    deletes = o.join(n.select(*kc), keys, "left_anti").withColumn("change", F.lit("delete"))
+    updates = n.join(updated_keys, keys, "left_semi").withColumn("change", F.lit("update"))
     return (inserts.unionByName(deletes).unionByName(updates)
             .select(*[col(c) for c in order], "change"))
 

@@ -9,10 +9,13 @@ Semantics (plain equality on the key columns, update-all and insert-all):
 * a repeated source key that matches the target is ambiguous and refused.
 
 Plan shape: rows with a NULL key bypass the joins (they would otherwise all
-hash to one shuffle partition).  The target's key multiplicities are
-pre-aggregated, so the join that carries full source rows sees one row per
-key on its other side, and the anti join that keeps target rows sees distinct
-source keys.  Both aggregations combine map-side before they shuffle.
+hash to one shuffle partition).  Only inner and anti joins are used, because
+adaptive execution can split a skewed partition of those (an outer join
+cannot be split on its preserved side's partner): matched source rows come
+from an inner join with the target's key column, one row per target copy,
+so a key held by a third of the target is spread over many tasks; unmatched
+source rows and kept target rows come from anti joins.  The source rows are
+shuffled once and that exchange serves both of their joins.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ from pyspark.sql import functions as F
 from replisync.functions.columns import all_not_null, col, differs
 from replisync.operators.align import align_to_schema
 
-_COPIES = "__target_copies"
 _SOURCE_COPIES = "source_copies"
 _TARGET_COPIES = "target_copies"
 
@@ -88,16 +90,16 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], *,
 
     target_keyed = target.filter(keyed)
     source_keyed = src.filter(keyed)
-    target_copies = (target_keyed.select(key_cols).groupBy(key_cols)
-                     .agg(F.count(F.lit(1)).alias(_COPIES)))
-    source_keys = source_keyed.select(key_cols).distinct()
+    target_keys = target_keyed.select(key_cols)
+    source_keys = source_keyed.select(key_cols)
 
     kept = target_keyed.join(source_keys, keys, "left_anti")
-    upserted = (source_keyed.join(target_copies, keys, "left")
-                .withColumn(_COPIES, F.explode(F.sequence(F.lit(1), F.coalesce(F.col(_COPIES), F.lit(1))))))
+    matched = source_keyed.join(target_keys, keys, "inner")
+    inserted = source_keyed.join(target_keys, keys, "left_anti")
     return (target.filter(~keyed)
             .unionByName(kept.select([col(c) for c in cols]))
-            .unionByName(upserted.select([col(c) for c in cols]))
+            .unionByName(matched.select([col(c) for c in cols]))
+            .unionByName(inserted.select([col(c) for c in cols]))
             .unionByName(src.filter(~keyed)))
 
 
@@ -114,21 +116,25 @@ def merge_action_counts(target: DataFrame, source: DataFrame, keys: list[str]) -
     src = align_to_schema(source, target.schema)
     keyed = all_not_null(keys)
     value_cols = [c for c in target.columns if c not in keys]
-    t = target.filter(keyed).select(*[col(k) for k in keys], F.lit(True).alias("__in_t"),
+    t = target.filter(keyed).select(*[col(k) for k in keys],
                                     *[col(c).alias(f"__t_{i}") for i, c in enumerate(value_cols)])
-    s = src.filter(keyed).select(*[col(k) for k in keys], F.lit(True).alias("__in_s"),
+    s = src.filter(keyed).select(*[col(k) for k in keys],
                                  *[col(c).alias(f"__s_{i}") for i, c in enumerate(value_cols)])
-    joined = t.join(s, keys, "full_outer")
     changed = F.lit(False)
     for i in range(len(value_cols)):
         changed = changed | differs(F.col(f"__t_{i}"), F.col(f"__s_{i}"))
-    both = F.col("__in_t") & F.col("__in_s")
-    flags = joined.select(
-        F.when(F.col("__in_s") & F.col("__in_t").isNull(), 1).otherwise(0).alias("inserted"),
-        F.when(both & changed, 1).otherwise(0).alias("updated_changed"),
-        F.when(both & ~changed, 1).otherwise(0).alias("updated_same"),
-        F.when(F.col("__in_t") & F.col("__in_s").isNull(), 1).otherwise(0).alias("kept"),
-        F.lit(0).alias("null_key_target"), F.lit(0).alias("null_key_source"))
+    key_only_t = t.select(*[col(k) for k in keys])
+    key_only_s = s.select(*[col(k) for k in keys])
+    names = ["inserted", "updated_changed", "updated_same", "kept", "null_key_target", "null_key_source"]
+
+    def flags(df, **ones):
+        return df.select(*[(ones[n] if n in ones else F.lit(0)).alias(n) for n in names])
+
+    both = flags(t.join(s, keys, "inner"), updated_changed=F.when(changed, 1).otherwise(0),
+                 updated_same=F.when(changed, 0).otherwise(1))
+    inserted = flags(s.join(key_only_t, keys, "left_anti"), inserted=F.lit(1))
+    kept = flags(t.join(key_only_s, keys, "left_anti"), kept=F.lit(1))
+    flags_all = both.unionByName(inserted).unionByName(kept)
     zero = F.lit(0)
     nulls_t = target.filter(~keyed).select(zero.alias("inserted"), zero.alias("updated_changed"),
                                            zero.alias("updated_same"), zero.alias("kept"),
@@ -136,6 +142,5 @@ def merge_action_counts(target: DataFrame, source: DataFrame, keys: list[str]) -
     nulls_s = src.filter(~keyed).select(F.lit(1).alias("inserted"), zero.alias("updated_changed"),
                                         zero.alias("updated_same"), zero.alias("kept"),
                                         zero.alias("null_key_target"), F.lit(1).alias("null_key_source"))
-    names = ["inserted", "updated_changed", "updated_same", "kept", "null_key_target", "null_key_source"]
-    return (flags.unionByName(nulls_t).unionByName(nulls_s)
+    return (flags_all.unionByName(nulls_t).unionByName(nulls_s)
             .agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names]))
