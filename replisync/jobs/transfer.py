@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replisync.operators.diff import surplus_rows
+from replisync.operators.diff import expand_counts, surplus_rows
 from replisync.session import read_table, work_dir
 from replisync.sinks.writes import full_load as load, table_overwrite as overwrite
 from replisync.sources.csv import csv_scan, write_csv
@@ -54,9 +54,9 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "csv-round-trip")
     write_csv(src, path)
     back = csv_scan(spark, path, schema=src.schema)
-    out = surplus_rows(back, src)
-    rows = out.withColumn("__n", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("__n", "n")
-    return rows.withColumn("side", F.when(F.col("side") == "left", "gained").otherwise("lost"))
+    out = surplus_rows(back, src).withColumn(
+        "side", F.when(F.col("side") == "left", "gained").otherwise("lost"))
+    return expand_counts(out, "n")
 
 
 CSV_ROUND_TRIP_SQL = "SELECT *, 'lost' AS side FROM complaints WHERE false"

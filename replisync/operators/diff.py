@@ -57,19 +57,33 @@ def signed_counts(left: DataFrame, right: DataFrame) -> DataFrame:
             .agg(F.sum(LEFT).cast("bigint").alias(LEFT), F.sum(RIGHT).cast("bigint").alias(RIGHT)))
 
 
-def _replicate(df: DataFrame, count: F.Column) -> DataFrame:
-    """Emit each row ``count`` times (the inverse of grouping with a count)."""
-    return df.withColumn("__n", F.explode(F.sequence(F.lit(1), count))).drop("__n")
+def expand_counts(df: DataFrame, count: str, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Emit each row ``count`` times (the inverse of grouping with a count).
+
+    A row with a huge count is first cut into chunks of at most
+    ``chunk_rows`` copies, and the chunks are spread over tasks by hash before
+    they are expanded, so a row repeated a billion times is not written by
+    one task.  The ``count`` column is dropped.
+    """
+    cols = [c for c in df.columns if c != count]
+    n = F.col(count)
+    chunks = (df.withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                            ((n - 1) / F.lit(chunk_rows)).cast("bigint"))))
+              .withColumn("__size", F.least(F.lit(chunk_rows).cast("bigint"), n - F.col("__chunk") * chunk_rows)))
+    spread = chunks.repartition(F.col("__chunk"), *[col(c) for c in cols])
+    return (spread.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__size"))))
+            .select([col(c) for c in cols]))
 
 
 def diff_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left`` minus ``right`` as multisets: a row held a times on the left and
     b times on the right appears max(a - b, 0) times.  Columns keep ``left``'s
-    order and types."""
-    r = align_to_schema(right, left.schema, lenient=True)
-    if not _map_columns(left):
-        return left.exceptAll(r)
-    return _restore_maps(comparable(left).exceptAll(comparable(r)), left)
+    order and types.  Built on :func:`signed_counts`, and the surplus copies
+    are expanded with :func:`expand_counts`."""
+    g = signed_counts(left, right)
+    surplus = (g.filter(F.col(LEFT) > F.col(RIGHT))
+               .withColumn("__surplus", F.col(LEFT) - F.col(RIGHT)).drop(LEFT, RIGHT))
+    return _restore_maps(expand_counts(surplus, "__surplus"), left)
 
 
 def surplus_rows(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -61,3 +61,11 @@ def test_summary(spark):
     report = validate_replicas(spark, [("same", a, a), ("different", a, b)])
     row = run_summary(report).first()
     assert (row.tables, row.failed, row.success, row.body) == (2, 1, False, ":(")
+
+
+def test_expand_counts_spreads_large_counts(spark):
+    from replisync.operators.diff import expand_counts
+    df = spark.createDataFrame([("a", 25), ("b", 1), (None, 3)], "v string, n bigint")
+    out = expand_counts(df, "n", chunk_rows=10)
+    assert out.columns == ["v"]
+    assert rows_of(out) == Counter({("a",): 25, ("b",): 1, (None,): 3})
