@@ -41,11 +41,7 @@ EXTRA_REPLICA_ROWS_SQL = "SELECT * FROM replica_complaints EXCEPT ALL SELECT * F
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total row counts of source and replica and whether they agree."""
     s, r = _pair(spark, data_dir)
-    counts = (s.select(F.lit(1).alias("a"), F.lit(0).alias("b"))
-              .unionByName(r.select(F.lit(0).alias("a"), F.lit(1).alias("b")))
-              .agg(F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("source_rows"),
-                   F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("target_rows")))
-    return counts.withColumn("count_ok", F.col("source_rows") == F.col("target_rows"))
+    return diff.reconcile_counts(s, r)
 
 
 RECONCILE_COUNTS_SQL = """

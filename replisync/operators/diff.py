@@ -109,6 +109,16 @@ def multiset_report(left: DataFrame, right: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(-surplus, F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"))
 
 
+def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Total row counts of a source and its replica in one pass, and whether
+    they agree.  Only row counts are read (no columns), and empty tables count 0."""
+    counts = (source.select(F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+              .unionByName(target.select(F.lit(0).alias("__s"), F.lit(1).alias("__t")))
+              .agg(F.coalesce(F.sum("__s"), F.lit(0)).cast("bigint").alias("source_rows"),
+                   F.coalesce(F.sum("__t"), F.lit(0)).cast("bigint").alias("target_rows")))
+    return counts.withColumn("count_ok", F.col("source_rows") == F.col("target_rows"))
+
+
 REPORT_SCHEMA = ("name string, source_rows bigint, target_rows bigint, missing_rows bigint, "
                  "extra_rows bigint, count_ok boolean, scan_ok boolean, passed boolean")
 

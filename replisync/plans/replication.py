@@ -8,7 +8,9 @@ as the replica's next version.  Items that cannot run become report rows.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from replisync.sources.jdbc import jdbc_append, jdbc_scan, jdbc_table_exists
 from replisync.sources.listing import list_files
 from replisync.sources.table import preview_table, table_file_count
 
+RUN_EVENT_SCHEMA = ("event_id bigint, request_id bigint, item_no int, source_type string, dataset string, "
+                    "action string, status string, rows_written bigint, event_time timestamp_ntz, "
+                    "logged_at timestamp_ntz, message string")
 REPORT_SCHEMA = ("item_no int, kind string, name string, action string, status string, "
                  "rows_written bigint, message string")
 
@@ -92,13 +97,32 @@ class Replicator:
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, store: ReplicaStore,
-                 definitions: dict[str, list[str]]):
+                 definitions: dict[str, list[str]], run_log: str | None = None):
         self.spark = spark
         self.sources = sources
         self.store = store
         self.definitions = definitions
+        self.run_log = run_log
         self._lake = None
         self._landing = None
+        self._last_event = 0
+
+    def _log(self, request_id: int | None, item_no: int, kind: str | None, name: str | None, action: str,
+             status: str, rows: int | None = None, message: str | None = None) -> None:
+        """Append one event to the run log (the same columns the run-log
+        analytics read), before an item starts and after it ends."""
+        if not self.run_log:
+            return
+        now = datetime.now(UTC).replace(tzinfo=None)
+        event_id = max(self._last_event + 1, time.time_ns() // 1000)
+        self._last_event = event_id
+        row = (event_id, request_id, item_no, kind, name, action, status, rows, now, now, message)
+        self.spark.createDataFrame([row], RUN_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log)
+
+    def planned_action(self, kind: str | None, name: str | None) -> str:
+        if kind not in REPLICA_DIRS:
+            return "unsupported"
+        return "merge" if name and self.store.exists(REPLICA_DIRS[kind], name) else "full_load"
 
     # -- source lookup -------------------------------------------------
     def lake_path(self, name: str) -> str | None:
@@ -179,20 +203,25 @@ class Replicator:
         return ItemResult(item_no, kind, name, "merge", "succeeded", res.rows)
 
     def replicate_items(self, items: list[tuple[int, str | None, str | None]],
-                        stop_on_error: bool = False) -> list[ItemResult]:
+                        stop_on_error: bool = False, request_id: int | None = None) -> list[ItemResult]:
         """Replicate items in order.  A failing item becomes a ``failed`` result
-        and later items still run, unless ``stop_on_error``."""
+        and later items still run, unless ``stop_on_error``.  With a run log,
+        each item logs ``started`` before it runs and its outcome after, so a
+        stopped run can be resumed from the log."""
         out = []
         for item_no, kind, name in items:
+            planned = self.planned_action(kind, name)
+            self._log(request_id, item_no, kind, name, planned, "started")
             try:
-                out.append(self.replicate(kind, name, item_no))
+                res = self.replicate(kind, name, item_no)
             except Exception as exc:  # a failed item is reported, not raised
-                action = "merge" if kind in REPLICA_DIRS and name and self.store.exists(REPLICA_DIRS[kind], name) \
-                    else "full_load"
-                out.append(ItemResult(item_no, kind, name, action, "failed", None,
-                                      str(exc).strip().splitlines()[0][:500]))
-                if stop_on_error:
-                    break
+                res = ItemResult(item_no, kind, name, planned, "failed", None,
+                                 str(exc).strip().splitlines()[0][:500])
+            out.append(res)
+            self._log(request_id, item_no, kind, name, res.action,
+                      "failed" if res.status == "failed" else "succeeded", res.rows_written, res.message)
+            if stop_on_error and res.status == "failed":
+                break
         return out
 
 

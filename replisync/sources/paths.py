@@ -19,6 +19,7 @@ class Entry:
     name: str
     is_dir: bool
     size: int
+    modified_ms: int = 0
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,7 +41,8 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     out = []
     for st in fs.listStatus(p):
         sp = st.getPath()
-        out.append(Entry(str(sp.toString()), str(sp.getName()), bool(st.isDirectory()), int(st.getLen())))
+        out.append(Entry(str(sp.toString()), str(sp.getName()), bool(st.isDirectory()), int(st.getLen()),
+                         int(st.getModificationTime())))
     return out
 
 

@@ -74,3 +74,32 @@ def test_serve_request_notifies_once(spark):
     sent = spark.read.parquet(f"{root}/outbox").collect()
     assert [(r.subject, r.body) for r in sent] == [(row.subject, row.body)]
     assert checks.first().passed
+
+
+def test_run_log_feeds_the_run_log_analytics(spark):
+    from replisync.plans.runlog import latest_item_status, request_outcomes
+    root, sources = make_lake(spark, [(1, "a"), (1, "b")])
+    store = ReplicaStore(spark, f"{root}/replica")
+    store.write(spark.createDataFrame([(1, "old")], SCHEMA), "delta", "things")
+    rep = Replicator(spark, sources, store, {"things.json": ["id"]}, run_log=f"{root}/runlog")
+    rep.replicate_items([(0, "dbfs_delta", "absent"), (1, "dbfs_delta", "things")], request_id=42)
+    events = spark.read.parquet(f"{root}/runlog")
+    assert events.count() == 4
+    latest = {r.item_no: (r.action, r.status) for r in latest_item_status(events).collect()}
+    assert latest == {0: ("source_missing", "succeeded"), 1: ("merge", "failed")}
+    assert request_outcomes(events).first().state == "failed"
+
+
+def test_live_listing_drives_storage_analytics(spark):
+    from replisync.plans.storage import replica_versions, table_detail
+    from replisync.sources.listing import list_tree
+    root = work_dir(spark, "t-live")
+    store = ReplicaStore(spark, f"{root}/replica")
+    store.write(spark.createDataFrame([(1, "a")], SCHEMA), "delta", "things")
+    store.write(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA).repartition(2), "delta", "things")
+    listing = list_tree(spark, root)
+    qualified = paths.qualify(spark, f"{root}/replica") + "/"
+    v = {r.version: (r.finished, r.current) for r in replica_versions(listing, qualified).collect()}
+    assert v == {1: (True, False), 2: (True, True)}
+    detail = table_detail(listing, qualified).first()
+    assert (detail.kind, detail.name, detail.num_files) == ("delta", "things", 2)
