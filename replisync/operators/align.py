@@ -29,10 +29,10 @@ def align_to_schema(df: DataFrame, schema: T.StructType, *, lenient: bool = Fals
     """Select ``schema``'s columns from ``df`` by exact name, in order, cast to its types.
 
     Extra source columns are dropped.  A missing column raises
-    :class:`SchemaMismatchError`, unless ``lenient`` is set, in which case it is
-    filled with NULL.  Casts follow the session's ANSI setting, so with ANSI on
-    (Spark's default) a value that cannot be converted fails the job.  With
-    ``lenient`` such values become NULL instead.
+    :class:`SchemaMismatchError`, and a non-NULL value that cannot be
+    converted fails the job, whatever the session's ANSI setting.  With
+    ``lenient`` a missing column is filled with NULL and such values become
+    NULL instead.
     """
     fields = {f.name: f for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in fields]
@@ -45,7 +45,12 @@ def align_to_schema(df: DataFrame, schema: T.StructType, *, lenient: bool = Fals
             continue
         c = col(f.name)
         if fields[f.name].dataType != f.dataType:
-            c = c.try_cast(f.dataType) if lenient else c.cast(f.dataType)
+            converted = c.try_cast(f.dataType)
+            if not lenient:
+                converted = F.when(c.isNotNull() & converted.isNull(), F.raise_error(
+                    F.concat(F.lit(f"cannot convert column {f.name} to {f.dataType.simpleString()}: "),
+                             c.cast("string")))).otherwise(converted)
+            c = converted
         cols.append(c.alias(f.name))
     return df.select(cols)
 

@@ -91,3 +91,14 @@ def test_matches_model_and_is_idempotent(spark, target, source_map):
     if len({k for k, _ in target if k is not None}) == len([k for k, _ in target if k is not None]):
         again = merge_upsert(spark.createDataFrame(once.collect(), SCHEMA), s, ["id"])
         assert rows_of(again) == rows_of(once)
+
+
+def test_unconvertible_value_fails(spark):
+    from replisync.operators.align import align_to_schema
+    target = spark.createDataFrame([(1, 2.5)], "id int, x double")
+    good = spark.createDataFrame([("1", "3.25"), ("2", None)], "id string, x string")
+    assert rows_of(align_to_schema(good, target.schema)) == Counter([(1, 3.25), (2, None)])
+    bad = spark.createDataFrame([("1", "three")], "id string, x string")
+    with pytest.raises(Exception, match="cannot convert column x"):
+        align_to_schema(bad, target.schema).collect()
+    assert rows_of(align_to_schema(bad, target.schema, lenient=True)) == Counter([(1, None)])
