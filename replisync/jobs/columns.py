@@ -1,4 +1,4 @@
-"""Column lists of the complaint tables, used to write the reference SQL."""
+"""Column lists of the complaint tables, used to write the equivalent SQL."""
 
 # Columns of complaints, replica_complaints and claims_db, in table order.
 COMPLAINT_COLUMNS = ["id", "file_no", "company", "opened", "closed", "coverage", "sub_coverage", "reason",

@@ -133,7 +133,7 @@ def replica_entries(listing: DataFrame, root: str = REPLICA) -> DataFrame:
     pat = r"^([^/]+)/([^/]+)/v([0-9]+)/(.*)$"
     e = (listing.filter(_under(root)).withColumn("__rel", rel)
          .filter(F.col("__rel").rlike(pat))
-         .select("path", "size", "name",
+         .select("path", "size", "name", "modified_at",
                  F.regexp_extract("__rel", pat, 1).alias("kind"),
                  F.regexp_extract("__rel", pat, 2).alias("replica"),
                  F.regexp_extract("__rel", pat, 3).cast("int").alias("version"),
@@ -153,7 +153,8 @@ def replica_versions(listing: DataFrame, root: str = REPLICA) -> DataFrame:
          .agg(F.bool_or(F.col("rest") == "_SUCCESS").alias("finished"),
               F.count_if(direct_data).cast("bigint").alias("num_files"),
               F.coalesce(F.sum(F.when(direct_data, F.col("size"))), F.lit(0)).cast("bigint").alias("size_bytes"),
-              F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_bytes")))
+              F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_bytes"),
+              F.max("modified_at").alias("written_at")))
     latest = (v.filter("finished").groupBy("kind", "replica")
               .agg(F.max("version").alias("__current")))
     return (v.join(latest, ["kind", "replica"], "left")
