@@ -244,31 +244,34 @@ class IngestResult:
     file_count: int
 
 
-def read_landing_csv(spark: SparkSession, path: str, renames: dict[str, str],
-                     key: str = "id", **options: str) -> DataFrame:
-    """Read a keyless CSV with inferred types, make its header storage-safe and
-    add a unique surrogate key."""
-    return add_unique_key(rename_columns(csv_scan(spark, path, **options), renames), key)
+def read_landing_csv(spark: SparkSession, path: str, renames: dict[str, str], key: str = "id",
+                     text_columns: tuple[str, ...] | list[str] = (), **options: str) -> DataFrame:
+    """Read a keyless CSV with inferred types (``text_columns`` stay text), make
+    its header storage-safe and add a unique surrogate key."""
+    df = csv_scan(spark, path, text_columns=text_columns, **options)
+    return add_unique_key(rename_columns(df, renames), key)
 
 
 def ingest_csv(spark: SparkSession, path: str, table: str, renames: dict[str, str] | None = None,
-               key: str = "id", table_path: str | None = None, **options: str) -> IngestResult:
+               key: str = "id", table_path: str | None = None,
+               text_columns: tuple[str, ...] | list[str] = (), **options: str) -> IngestResult:
     """Ingest a keyless CSV into a catalog table (replacing its rows).
 
     Returns the table read back, a ten-row preview in key order and the
     table's data file count.
     """
-    df = read_landing_csv(spark, path, renames or {}, key, **options)
+    df = read_landing_csv(spark, path, renames or {}, key, text_columns, **options)
     table_overwrite(df, table, path=table_path)
     return IngestResult(spark.table(table), preview_table(spark, table, 10, [key]),
                         table_file_count(spark, table))
 
 
 def seed_database(spark: SparkSession, path: str, url: str, table: str, properties: dict[str, str],
-                  renames: dict[str, str] | None = None, key: str = "id", **options: str) -> None:
+                  renames: dict[str, str] | None = None, key: str = "id",
+                  text_columns: tuple[str, ...] | list[str] = (), **options: str) -> None:
     """Append a keyless CSV to a database table, creating it when absent.
 
     Every run appends again; nothing is replaced or deduplicated, so a second
     run repeats keys and a later merge from that table is refused.
     """
-    jdbc_append(read_landing_csv(spark, path, renames or {}, key, **options), url, table, properties)
+    jdbc_append(read_landing_csv(spark, path, renames or {}, key, text_columns, **options), url, table, properties)

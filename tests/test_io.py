@@ -88,3 +88,12 @@ def test_jdbc_round_trip_and_slices(spark):
     jdbc_append(df, url, "dbo.things", DERBY)
     assert rows_of(jdbc_scan(spark, url, "dbo.things", DERBY)) == Counter(
         {k: 2 * v for k, v in rows_of(df).items()})
+
+
+def test_text_columns_keep_leading_zeros(spark):
+    df = spark.createDataFrame([("06010", 1), ("00", 2)], "f string, n int")
+    path = work_dir(spark, "t-text")
+    write_csv(df.coalesce(1), path)
+    assert dict(csv_scan(spark, path).dtypes)["f"] == "int"
+    kept = csv_scan(spark, path, text_columns=["f"])
+    assert dict(kept.dtypes) == {"f": "string", "n": "int"} and rows_of(kept) == rows_of(df)
