@@ -61,3 +61,36 @@ def test_dataset_rows_count_repeats_once(spark):
             a, b = want.get(r[4], (0, 0))
             want[r[4]] = (a + (r[7] or 0), b + 1)
     assert got == want
+
+
+def test_replica_sync_resumes_without_reapplying(spark):
+    from replisync.operators.merge import merge_upsert
+    from replisync.sinks.replica_store import versions
+    schema = "id bigint, v string"
+    initial = spark.createDataFrame([(1, "old"), (2, "keep"), (None, "lost key")], schema)
+    batches = [[(1, "new"), (3, "x")], [(4, "y")], [(3, "x2"), (5, "z")]]
+    src = work_dir(spark, "t-sync-src")
+    loc, chk = work_dir(spark, "t-sync"), work_dir(spark, "t-chk")
+    spark.createDataFrame(batches[0], schema).coalesce(1).write.mode("append").parquet(src)
+    streams.start_replica_sync(spark, src, loc, chk, ["id"], initial=initial, max_files_per_trigger=1).awaitTermination()
+    for rows in batches[1:]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    streams.start_replica_sync(spark, src, loc, chk, ["id"], initial=initial, max_files_per_trigger=1).awaitTermination()
+    n_versions = len(versions(spark, loc))
+    streams.start_replica_sync(spark, src, loc, chk, ["id"], initial=initial, max_files_per_trigger=1).awaitTermination()
+    assert len(versions(spark, loc)) == n_versions == 4
+    want = initial
+    for rows in batches:
+        want = merge_upsert(spark.createDataFrame(want.collect(), schema), spark.createDataFrame(rows, schema), ["id"])
+    assert rows_of(streams.read_table_version(spark, loc)) == rows_of(want)
+
+
+def test_sink_skips_a_committed_batch(spark):
+    from replisync.streaming.sink import VersionedSink
+    loc = work_dir(spark, "t-sink")
+    sink = VersionedSink(loc, lambda cur, b: b if cur is None else cur.unionByName(b))
+    batch = spark.createDataFrame([(1,)], "x int")
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(batch, 1)
+    assert sink.read(spark).count() == 2
