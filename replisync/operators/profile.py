@@ -13,8 +13,12 @@ from replisync.operators.diff import LEFT, RIGHT, signed_counts
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: position, non-null count and exact distinct non-null count.
 
-    All columns are profiled in one aggregation; Spark expands the rows once
-    per distinct aggregate and combines duplicates map-side.
+    All columns are profiled in one aggregation over one scan: Spark expands
+    each row once per distinct count, keeping one column's value in each
+    copy, and combines repeated values map-side before the shuffle, so the
+    shuffle carries each task's distinct values per column.  (One
+    aggregation per column, unioned, reads each column separately but costs a
+    stage pair per column; measured slower.)
     """
     aggs = []
     for i, c in enumerate(df.columns):
