@@ -186,7 +186,11 @@ class Replicator:
         if not self.store.exists(folder, name):
             if kind == "csv":
                 source = csv_scan(self.spark, path, **self.sources.csv_options)
-            res = self.store.write(source, folder, name)
+            try:
+                load_keys = self._keys(kind, name)
+            except MissingDefinitionError:
+                load_keys = None
+            res = self.store.write(source, folder, name, keys=load_keys)
             return ItemResult(item_no, kind, name, "full_load", "succeeded", res.rows)
 
         keys = self._keys(kind, name)
@@ -199,7 +203,7 @@ class Replicator:
             source.write.format("parquet").save(staged)
             source = self.spark.read.parquet(staged)
         merged = merge_upsert(target, source, keys, dataset=f"{kind} {name}")
-        res = self.store.write(merged, folder, name)
+        res = self.store.write(merged, folder, name, keys=keys)
         return ItemResult(item_no, kind, name, "merge", "succeeded", res.rows)
 
     def replicate_items(self, items: list[tuple[int, str | None, str | None]],

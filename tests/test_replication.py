@@ -103,3 +103,28 @@ def test_live_listing_drives_storage_analytics(spark):
     assert v == {1: (True, False), 2: (True, True)}
     detail = table_detail(listing, qualified).first()
     assert (detail.kind, detail.name, detail.num_files) == ("delta", "things", 2)
+
+
+def test_bucketed_replica_merges_without_shuffling_the_replica(spark, small_dir):
+    from replisync.operators.merge import merge_upsert
+    from replisync.session import read_table
+    root, sources = make_lake(spark, [(1, "a")])
+    source = read_table(spark, small_dir, "complaints")
+    replica = read_table(spark, small_dir, "replica_complaints")
+    store = ReplicaStore(spark, f"{root}/replica", buckets=4)
+    store.write(replica, "delta", "complaints", keys=["id"])
+    target = store.read("delta", "complaints")
+    merged = merge_upsert(target, source, ["id"], check=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    replica_exchanges = [line for line in plan.splitlines()
+                         if "Exchange" in line and "replica" in line]
+    assert not replica_exchanges
+    store.write(merged, "delta", "complaints", keys=["id"])
+    assert rows_of(store.read("delta", "complaints")) == rows_of(merge_upsert(replica, source, ["id"]))
+    grouped = store.read("delta", "complaints").groupBy("id").count()
+    assert "Exchange hashpartitioning" not in grouped._jdf.queryExecution().executedPlan().toString()
