@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replisync.sinks.replica_store import current_version_path, write_version
+from replisync.sinks.replica_store import current_version_path, read_version, write_version
 from replisync.sources import paths
 
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -21,13 +21,16 @@ class VersionedSink:
     marker exists is skipped, so replays after a restart apply nothing twice.
     A crash between the version commit and the marker re-applies that one
     batch on restart; the combines used here are idempotent, so the table is
-    still right.
+    still right.  ``bucketing`` (bucket count, key columns) writes every
+    version bucketed, so a keyed combine reads the table without a shuffle.
     """
 
-    def __init__(self, location: str, combine: Combine, fmt: str = "parquet"):
+    def __init__(self, location: str, combine: Combine, fmt: str = "parquet",
+                 bucketing: tuple[int, list[str]] | None = None):
         self.location = location.rstrip("/")
         self.combine = combine
         self.fmt = fmt
+        self.bucketing = bucketing
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.location}/_commits/{batch_id}"
@@ -37,14 +40,14 @@ class VersionedSink:
         if paths.exists(spark, self._marker(batch_id)):
             return
         current = self.read(spark)
-        result = write_version(self.combine(current, batch), self.location, self.fmt)
+        result = write_version(self.combine(current, batch), self.location, self.fmt, bucketing=self.bucketing)
         paths.touch(spark, self._marker(batch_id), result.path)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         path = current_version_path(spark, self.location)
-        return spark.read.format(self.fmt).load(path) if path else None
+        return read_version(spark, self.location, path, self.fmt) if path else None
 
     def initialise(self, df: DataFrame) -> None:
         """Store ``df`` as the first version, before any batch arrives."""
         if current_version_path(df.sparkSession, self.location) is None:
-            write_version(df, self.location, self.fmt)
+            write_version(df, self.location, self.fmt, bucketing=self.bucketing)

@@ -126,15 +126,18 @@ def landing_datasets(spark: SparkSession, location: str) -> DataFrame:
 # -- replica sync ------------------------------------------------------------
 def start_replica_sync(spark: SparkSession, rows: str, location: str, checkpoint: str, keys: list[str],
                        initial: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                       trigger_available: bool = True) -> StreamingQuery:
+                       trigger_available: bool = True, buckets: int | None = None) -> StreamingQuery:
     """Upsert each micro-batch of source rows into the replica at ``location``.
 
     Every batch becomes a new replica version.  ``initial`` seeds the replica
     when it has no version yet.  The whole replica is rewritten per batch, so
-    batches should be large relative to the replica's file count.
+    batches should be large relative to the replica's file count.  With
+    ``buckets`` the replica is bucketed on ``keys`` and each merge shuffles
+    only the batch.
     """
     sink = VersionedSink(location, lambda current, batch: batch if current is None
-                         else merge_upsert(current, batch, keys))
+                         else merge_upsert(current, batch, keys),
+                         bucketing=(buckets, list(keys)) if buckets else None)
     if initial is not None:
         sink.initialise(initial)
     return _start(_read(spark, rows, max_files_per_trigger), sink, checkpoint, "append", trigger_available)
