@@ -128,3 +128,22 @@ def test_bucketed_replica_merges_without_shuffling_the_replica(spark, small_dir)
     assert rows_of(store.read("delta", "complaints")) == rows_of(merge_upsert(replica, source, ["id"]))
     grouped = store.read("delta", "complaints").groupBy("id").count()
     assert "Exchange hashpartitioning" not in grouped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_command_line_serves_a_request(spark):
+    from replisync.__main__ import main
+    root, sources = make_lake(spark, [(1, "a"), (2, "b")])
+    defs = f"{root}/defs"
+    spark.createDataFrame([("things.json", "things", " id ")], "def_file string, table_name string, primary_key string") \
+        .write.parquet(defs)
+    # a request payload made up for the test
+    payload = "  [{'source_type': 'dbfs_delta', 'table_name': 'things'}, {'source_type': 'csv', 'file_name': 'none'}]"
+    args = [payload, "--warehouse", sources.warehouse, "--landing", sources.landing, "--replica", f"{root}/replica",
+            "--definitions", defs, "--outbox", f"{root}/outbox", "--run-log", f"{root}/log"]
+    assert main(["serve", *args]) == 0
+    assert main(["serve", *args]) == 0
+    assert [r.subject for r in spark.read.parquet(f"{root}/outbox").collect()] == \
+        ["Data Replication Success Notification"] * 2
+    assert spark.read.parquet(f"{root}/log").filter("action = 'merge' AND status = 'succeeded'").count() == 1
+    assert main(["serve", "['things']", "--replica", f"{root}/replica", "--definitions", defs,
+                 "--outbox", f"{root}/outbox"]) == 2
