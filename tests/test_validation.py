@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from replisync.operators.diff import (diff_rows, multiset_report, run_summary, signed_counts,
                                       surplus_rows, validate_pair, validate_replicas)
@@ -69,3 +71,18 @@ def test_expand_counts_spreads_large_counts(spark):
     out = expand_counts(df, "n", chunk_rows=10)
     assert out.columns == ["v"]
     assert rows_of(out) == Counter({("a",): 25, ("b",): 1, (None,): 3})
+
+
+values = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from(["a", "A", ""]))),
+                  max_size=7)
+
+
+@settings(max_examples=20, deadline=None)
+@given(values, values)
+def test_passes_exactly_when_multisets_are_equal(spark, left, right):
+    schema = "k int, v string"
+    row = validate_pair("t", spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).first()
+    a, b = Counter(left), Counter(right)
+    assert row.passed == (a == b)
+    assert (row.missing_rows, row.extra_rows) == (sum((a - b).values()), sum((b - a).values()))
+    assert (row.source_rows, row.target_rows) == (len(left), len(right))
