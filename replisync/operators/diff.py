@@ -206,7 +206,7 @@ def deleted_source_keys(source: DataFrame, replica: DataFrame, keys: list[str])
     """Replica rows with a non-null key that the source no longer holds."""
     kc = [col(k) for k in keys]
     src_keys = source.select(kc).filter(all_not_null(keys)).distinct()
-    return replica.filter(all_not_null(keys)).join(src_keys, keys, "left_anti").select(replica.columns)
+    return replica.filter(all_not_null(keys)).join(src_keys, keys, "left_anti").select([col(c) for c in replica.columns])
 
 
 def null_key_rows(replica: DataFrame, keys: list[str]) -> DataFrame:

@@ -102,3 +102,15 @@ def test_unconvertible_value_fails(spark):
     with pytest.raises(Exception, match="cannot convert column x"):
         align_to_schema(bad, target.schema).collect()
     assert rows_of(align_to_schema(bad, target.schema, lenient=True)) == Counter([(1, None)])
+
+
+def test_awkward_column_names(spark):
+    from replisync.operators.diff import deleted_source_keys, diff_rows, snapshot_change_set, validate_pair
+    schema = "`File No.` string, `a.b` string"
+    t = spark.createDataFrame([("1", "a"), ("2", "b"), (None, "n")], schema)
+    s = spark.createDataFrame([("2", "B"), ("3", "c")], schema)
+    assert rows_of(merge_upsert(t, s, ["File No."])) == Counter([("1", "a"), ("2", "B"), ("3", "c"), (None, "n")])
+    assert rows_of(deleted_source_keys(s, t, ["File No."])) == Counter([("1", "a")])
+    assert rows_of(diff_rows(s, t)) == Counter([("2", "B"), ("3", "c")])
+    assert sorted(r["change"] for r in snapshot_change_set(t, s, ["File No."]).collect()) == ["delete", "insert", "update"]
+    assert validate_pair("x", t, t).first().passed
