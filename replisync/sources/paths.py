@@ -67,3 +67,18 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
             out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move one file to ``dst``, creating the parent folder."""
+    fs, s = _fs(spark, src)
+    d = spark._jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
+    """Set a file's modification time (file streams take files oldest first)."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, int(modified_ms), -1)

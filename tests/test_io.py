@@ -97,3 +97,16 @@ def test_text_columns_keep_leading_zeros(spark):
     assert dict(csv_scan(spark, path).dtypes)["f"] == "int"
     kept = csv_scan(spark, path, text_columns=["f"])
     assert dict(kept.dtypes) == {"f": "string", "n": "int"} and rows_of(kept) == rows_of(df)
+
+
+def test_bucketed_version_is_registered_again_in_a_new_catalog(spark):
+    from replisync.sinks.replica_store import _table_name, read_version
+    loc = work_dir(spark, "t-bucketed")
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "id bigint, v string")
+    res = write_version(df, loc, bucketing=(4, ["id"]))
+    spark.sql(f"DROP TABLE {_table_name(res.path)}")
+    again = read_version(spark, loc, res.path)
+    assert rows_of(again) == rows_of(df)
+    plan = again.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert [(n, ok) for n, ok, _ in versions(spark, loc)] == [(1, True)]

@@ -24,10 +24,7 @@ def make_lake(spark, table_rows, csv_rows=None):
         tmp = work_dir(spark, "t-csv")
         write_csv(spark.createDataFrame(csv_rows, SCHEMA).coalesce(1), tmp)
         part = [e for e in paths.list_dir(spark, tmp) if e.name.startswith("part-")][0]
-        fs, src = paths._fs(spark, part.path)
-        dst = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/landing/my_DATA.csv")
-        fs.mkdirs(dst.getParent())
-        fs.rename(src, dst)
+        paths.move(spark, part.path, f"{root}/landing/my_DATA.csv")
     return root, Sources(warehouse=f"{root}/warehouse", landing=f"{root}/landing")
 
 
