@@ -85,8 +85,13 @@ FROM pairs
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notification row for the validation report."""
-    return diff.run_summary(validate_replicas(spark, data_dir))
+    """The notification row for the validation report, handed to the
+    notification sender (an outbox table in the work folder)."""
+    report = validate_replicas(spark, data_dir).checkpoint(eager=True)
+    summary = diff.run_summary(report)
+    row = summary.first()
+    validation.record_notification(work_dir(spark, "outbox"))(spark, row["subject"], row["body"])
+    return summary
 
 
 RUN_SUMMARY_SQL = f"""
