@@ -38,19 +38,23 @@ class CompactionResult:
     files_after: int
 
 
-def compact_table(spark: SparkSession, path: str, num_files: int = 1, dest: str | None = None,
-                  fmt: str = "parquet") -> CompactionResult:
+def compact_table(spark: SparkSession, path: str, num_files: int | None = 1, dest: str | None = None,
+                  fmt: str = "parquet", target_file_bytes: int = 134217728) -> CompactionResult:
     """Rewrite a stored table into ``num_files`` files without changing a row.
 
     The input is never overwritten while it is read.  A replica location gets
     a new version; any other table is written to ``dest``.  Partitions are
-    merged with ``coalesce`` (no shuffle); choose ``num_files`` from the data
-    size (see :func:`replisync.plans.storage.compaction_candidates`) so that
-    each output file is written by one task of reasonable size.
+    merged with ``coalesce`` (no shuffle), so each output file is written by
+    one task.  With ``num_files=None`` the count follows the data size, one
+    file per ``target_file_bytes`` (as
+    :func:`replisync.plans.storage.compaction_candidates` proposes).
     """
     current = current_version_path(spark, path)
     src = current or path
-    before = len(paths.data_files(spark, src))
+    files = paths.data_files(spark, src)
+    before = len(files)
+    if num_files is None:
+        num_files = max(1, -(-sum(f.size for f in files) // target_file_bytes))
     df = spark.read.format(fmt).load(src)
     if current:
         res = write_version(df, path, fmt, num_files)

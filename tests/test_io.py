@@ -110,3 +110,12 @@ def test_bucketed_version_is_registered_again_in_a_new_catalog(spark):
     plan = again.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
     assert [(n, ok) for n, ok, _ in versions(spark, loc)] == [(1, True)]
+
+
+def test_compaction_sizes_itself(spark):
+    src = spark.createDataFrame([(i, "x" * 100) for i in range(2000)], "id bigint, v string")
+    loc = work_dir(spark, "t-compact-size")
+    write_version(src.repartition(6), loc)
+    res = compact_table(spark, loc, None, target_file_bytes=1 << 40)
+    assert (res.files_before, res.files_after) == (6, 1)
+    assert rows_of(table_scan(spark, loc)) == rows_of(src)
