@@ -26,7 +26,7 @@ from replisync.sinks.writes import table_overwrite
 from replisync.sources import paths
 from replisync.sources.csv import csv_scan, csv_scan_as
 from replisync.sources.jdbc import jdbc_append, jdbc_scan, jdbc_table_exists
-from replisync.sources.listing import list_files
+from replisync.sources.listing import LISTING_SCHEMA, list_files
 from replisync.sources.table import preview_table, table_file_count
 
 RUN_EVENT_SCHEMA = ("event_id bigint, request_id bigint, item_no int, source_type string, dataset string, "
@@ -68,7 +68,7 @@ class ItemResult:
 
 
 def lake_tables(spark: SparkSession, sources: Sources) -> dict[str, str]:
-    """Lake tables found in the warehouse, by name (metadata only)."""
+    """All lake tables found in the warehouse, by name (a recursive listing)."""
     if not sources.warehouse:
         return {}
     root = paths.qualify(spark, sources.warehouse).rstrip("/") + "/"
@@ -76,13 +76,31 @@ def lake_tables(spark: SparkSession, sources: Sources) -> dict[str, str]:
     return {r["name"]: r["path"] for r in found.collect()}
 
 
+def lake_table_path(spark: SparkSession, sources: Sources, name: str) -> str | None:
+    """The folder of lake table ``name`` if it holds a data file.
+
+    Only that table's folder is listed, so looking up one table costs the
+    same in a warehouse of ten tables or of a hundred thousand.
+    """
+    if not sources.warehouse or not name or "/" in name or name.startswith(("_", ".")):
+        return None
+    folder = f"{sources.warehouse.rstrip('/')}/{name}"
+    if not paths.exists(spark, folder) or not list_files(spark, folder).limit(1).collect():
+        return None
+    return paths.qualify(spark, folder) + "/"
+
+
 def landing_files(spark: SparkSession, sources: Sources) -> dict[str, list[str]]:
     """Landing CSV datasets by the name the job gives them; a name with several
-    files is ambiguous and refused when requested."""
+    files is ambiguous and refused when requested.  Only the landing folder
+    itself is listed (its subfolders are not searched)."""
     if not sources.landing:
         return {}
     root = paths.qualify(spark, sources.landing).rstrip("/") + "/"
-    found = storage.landing_candidates(list_files(spark, sources.landing), root).select("name", "path")
+    entries = [(e.path + ("/" if e.is_dir else ""), e.name, e.size, None)
+               for e in paths.list_dir(spark, sources.landing)]
+    listing = spark.createDataFrame(entries, LISTING_SCHEMA)
+    found = storage.landing_candidates(listing, root).select("name", "path")
     out: dict[str, list[str]] = {}
     for r in found.collect():
         out.setdefault(r["name"], []).append(r["path"])
@@ -127,8 +145,10 @@ class Replicator:
     # -- source lookup -------------------------------------------------
     def lake_path(self, name: str) -> str | None:
         if self._lake is None:
-            self._lake = lake_tables(self.spark, self.sources)
-        return self._lake.get(name)
+            self._lake = {}
+        if name not in self._lake:
+            self._lake[name] = lake_table_path(self.spark, self.sources, name)
+        return self._lake[name]
 
     def landing_path(self, name: str) -> str | None:
         if self._landing is None:
