@@ -130,17 +130,19 @@ def replica_entries(listing: DataFrame, root: str = REPLICA) -> DataFrame:
     ``rest`` inside it (empty for the folder itself)."""
     root = _root(root)
     rel = _relative(root)
-    pat = r"^([^/]+)/([^/]+)/v([0-9]+)/(.*)$"
+    pat = r"^([^/]+)/([^/]+)/(v([0-9]+))/(.*)$"
     e = (listing.filter(_under(root)).withColumn("__rel", rel)
          .filter(F.col("__rel").rlike(pat))
          .select("path", "size", "name", "modified_at",
                  F.regexp_extract("__rel", pat, 1).alias("kind"),
                  F.regexp_extract("__rel", pat, 2).alias("replica"),
-                 F.regexp_extract("__rel", pat, 3).cast("int").alias("version"),
-                 F.regexp_extract("__rel", pat, 4).alias("rest")))
+                 F.regexp_extract("__rel", pat, 3).alias("__folder"),
+                 F.regexp_extract("__rel", pat, 4).cast("int").alias("version"),
+                 F.regexp_extract("__rel", pat, 5).alias("rest")))
     return (e.filter(F.col("version") > 0)
-            .withColumn("version_path", F.concat(F.lit(root), "kind", F.lit("/"), "replica",
-                                                 F.lit("/v"), F.col("version").cast("string"), F.lit("/"))))
+            .withColumn("version_path", F.concat(F.lit(root), "kind", F.lit("/"), "replica", F.lit("/"),
+                                                 "__folder", F.lit("/")))
+            .drop("__folder"))
 
 
 def replica_versions(listing: DataFrame, root: str = REPLICA) -> DataFrame:
