@@ -8,6 +8,7 @@ as the replica's next version.  Items that cannot run become report rows.
 
 from __future__ import annotations
 
+import re
 import time
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -239,8 +240,7 @@ class Replicator:
             try:
                 res = self.replicate(kind, name, item_no)
             except Exception as exc:  # a failed item is reported, not raised
-                res = ItemResult(item_no, kind, name, planned, "failed", None,
-                                 str(exc).strip().splitlines()[0][:500])
+                res = ItemResult(item_no, kind, name, planned, "failed", None, failure_message(exc))
             out.append(res)
             self._log(request_id, item_no, kind, name, res.action,
                       "failed" if res.status == "failed" else "succeeded", res.rows_written, res.message)
@@ -249,6 +249,15 @@ class Replicator:
         return out
 
 
+_SECRET = re.compile(r"(?i)(password|pwd|secret|token)\s*[=:]\s*[^;&\s,]+")
+
+
+def failure_message(exc: BaseException, limit: int = 500) -> str:
+    """First line of an error, with anything that looks like a credential masked."""
+    lines = str(exc).strip().splitlines() or [type(exc).__name__]
+    return _SECRET.sub(lambda m: f"{m.group(1)}=***", lines[0])[:limit]
+
+
 def report(spark: SparkSession, results: list[ItemResult]) -> DataFrame:
     """The per-item results of one run as a DataFrame (one row per item)."""
     rows = [(r.item_no, r.kind, r.name, r.action, r.status, r.rows_written, r.message) for r in results]

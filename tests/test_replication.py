@@ -144,3 +144,10 @@ def test_command_line_serves_a_request(spark):
     assert spark.read.parquet(f"{root}/log").filter("action = 'merge' AND status = 'succeeded'").count() == 1
     assert main(["serve", "['things']", "--replica", f"{root}/replica", "--definitions", defs,
                  "--outbox", f"{root}/outbox"]) == 2
+
+
+def test_failure_messages_mask_credentials():
+    from replisync.plans.replication import failure_message
+    # a made-up connection error carrying made-up credentials
+    err = RuntimeError("Login failed: jdbc:sqlserver://db.example.test;user=u;password=hunter2;x=1\nstack")
+    assert failure_message(err) == "Login failed: jdbc:sqlserver://db.example.test;user=u;password=***;x=1"
