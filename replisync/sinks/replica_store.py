@@ -32,21 +32,31 @@ from replisync.sources import paths
 _VERSION = re.compile(r"^v([0-9]+)$")
 
 
-def versions(spark: SparkSession, location: str) -> list[tuple[int, bool, str]]:
-    """``(N, finished, path)`` for every version folder, ascending by ``N``."""
+def _version_dirs(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """``(N, path)`` of every version folder, ascending, from one listing call."""
     out = []
     for e in paths.list_dir(spark, location):
         m = _VERSION.match(e.name)
         if e.is_dir and m and int(m.group(1)) > 0:
-            finished = paths.exists(spark, f"{e.path}/_SUCCESS")
-            out.append((int(m.group(1)), finished, e.path))
+            out.append((int(m.group(1)), e.path))
     return sorted(out)
 
 
+def versions(spark: SparkSession, location: str) -> list[tuple[int, bool, str]]:
+    """``(N, finished, path)`` for every version folder, ascending by ``N``."""
+    return [(n, paths.exists(spark, f"{p}/_SUCCESS"), p) for n, p in _version_dirs(spark, location)]
+
+
 def current_version_path(spark: SparkSession, location: str) -> str | None:
-    """Path of the newest finished version, or None when there is none."""
-    done = [p for n, ok, p in versions(spark, location) if ok]
-    return done[-1] if done else None
+    """Path of the newest finished version, or None when there is none.
+
+    Versions are probed newest first, so finding the current one usually
+    costs one listing and one marker check however many versions are kept.
+    """
+    for _, p in reversed(_version_dirs(spark, location)):
+        if paths.exists(spark, f"{p}/_SUCCESS"):
+            return p
+    return None
 
 
 @dataclass
@@ -74,7 +84,7 @@ def write_version(df: DataFrame, location: str, fmt: str = "parquet", num_files:
     """
     spark = df.sparkSession
     location = location.rstrip("/")
-    existing = versions(spark, location)
+    existing = _version_dirs(spark, location)
     n = (existing[-1][0] + 1) if existing else 1
     path = f"{location}/v{n}"
     obs = Observation(f"rows_v{n}_{hashlib.sha1(path.encode()).hexdigest()[:8]}")
