@@ -34,8 +34,8 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
