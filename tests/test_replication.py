@@ -151,3 +151,14 @@ def test_failure_messages_mask_credentials():
     # a made-up connection error carrying made-up credentials
     err = RuntimeError("Login failed: jdbc:sqlserver://db.example.test;user=u;password=hunter2;x=1\nstack")
     assert failure_message(err) == "Login failed: jdbc:sqlserver://db.example.test;user=u;password=***;x=1"
+
+
+def test_live_discovery_of_lake_and_landing(spark):
+    from replisync.plans.replication import lake_table_path, lake_tables, landing_files
+    root, sources = make_lake(spark, [(1, "a")], [(1, "x")])
+    found = lake_tables(spark, sources)
+    assert list(found) == ["things"] and found["things"].endswith("/warehouse/things/")
+    assert lake_table_path(spark, sources, "things") == found["things"]
+    assert lake_table_path(spark, sources, "_hidden_table") is None
+    assert lake_table_path(spark, sources, "absent") is None
+    assert list(landing_files(spark, sources)) == ["My_data"]
