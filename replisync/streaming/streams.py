@@ -27,11 +27,24 @@ def _read(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
 
 
 def _start(df: DataFrame, sink: VersionedSink, checkpoint: str, mode: str,
-           trigger_available: bool) -> StreamingQuery:
+           trigger_available: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query.  ``state_partitions`` sets how many partitions its
+    state is kept in; that number is fixed by the first run of a checkpoint,
+    so choose it for the state's eventual size (the session's shuffle
+    partition count is used otherwise)."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if trigger_available:
         w = w.trigger(availableNow=True)
-    return w.start()
+    if not state_partitions:
+        return w.start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def replace_by_key(keys: list[str]):
@@ -52,7 +65,7 @@ STATUS_KEYS = ["request_id", "item_no"]
 
 def start_run_status(spark: SparkSession, events: str, location: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
-                     trigger_available: bool = True) -> StreamingQuery:
+                     trigger_available: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Latest state of every request item, kept as events stream in.
 
     A streaming aggregation keeps, per item, the maximum of
@@ -64,7 +77,7 @@ def start_run_status(spark: SparkSession, events: str, location: str, checkpoint
           .groupBy(*STATUS_KEYS).agg(runlog.latest_state().alias("s"))
           .select(*STATUS_KEYS, *[F.col(f"s.{f}").alias(f) for f in runlog.STATE_FIELDS]))
     return _start(df, VersionedSink(location, replace_by_key(STATUS_KEYS)), checkpoint, "update",
-                  trigger_available)
+                  trigger_available, state_partitions)
 
 
 # -- rows written per dataset ----------------------------------------------
@@ -73,7 +86,7 @@ TOTAL_KEYS = ["source_type", "dataset"]
 
 def start_dataset_rows(spark: SparkSession, events: str, location: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, duplicate_window: str | None = None,
-                       trigger_available: bool = True) -> StreamingQuery:
+                       trigger_available: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Running totals of rows written and loads per dataset.
 
     Repeated deliveries count once.  By default every ``event_id`` seen is
@@ -97,7 +110,7 @@ def start_dataset_rows(spark: SparkSession, events: str, location: str, checkpoi
         F.sum(F.coalesce("rows_written", F.lit(0))).cast("bigint").alias("rows_written"),
         F.count_if(F.col("action").isin("full_load", "merge")).cast("bigint").alias("loads"))
     return _start(df, VersionedSink(location, replace_by_key(TOTAL_KEYS)), checkpoint, "update",
-                  trigger_available)
+                  trigger_available, state_partitions)
 
 
 # -- landing discovery -----------------------------------------------------
