@@ -50,3 +50,32 @@ def test_names(spark):
     assert [tuple(r) for r in out.collect()] == [
         ("My_data", "my_DATA.csv.json"), ("", "abc.json"), ("Recoveries_2023", "Recoveries_2023.CSV.json"),
         ("Dbo.claim", "claims_db.json")]
+
+
+def test_plan_actions_from_a_listing(spark):
+    from datetime import datetime
+
+    from replisync.plans.requests import plan_request_actions
+    t = datetime(2024, 1, 1)
+    # a small lake listing and request items, made up for the test
+    listing = spark.createDataFrame([
+        ("/lake/warehouse/orders/part-0.parquet", "part-0.parquet", 10, t),
+        ("/lake/warehouse/empty/", "empty/", 0, t),
+        ("/lake/landing/my_DATA.csv", "my_DATA.csv", 5, t),
+        ("/lake/replica/delta/orders/v1/_SUCCESS", "_SUCCESS", 0, t),
+        ("/lake/replica/csv_files/My_data/v1/part-0.parquet", "part-0.parquet", 5, t),
+    ], "path string, name string, size bigint, modified_at timestamp_ntz")
+    items = spark.createDataFrame([
+        (1, 0, "dbfs_delta", "orders"), (1, 1, "dbfs_delta", "empty"), (1, 2, "csv", "My_data"),
+        (1, 3, "sql_server", "dbo.t"), (1, 4, "sql_server", "dbo.x"), (1, 5, "s3", "orders"), (1, 6, None, None),
+    ], "request_id bigint, item_no int, source_type string, name string")
+    got = {r.item_no: r.action for r in plan_request_actions(items, listing, ["dbo.t"]).collect()}
+    assert got == {0: "merge", 1: "source_missing", 2: "full_load", 3: "full_load", 4: "source_missing",
+                   5: "unsupported", 6: "unsupported"}
+
+
+def test_command_line_lists_jobs(capsys):
+    from replisync.__main__ import main
+    assert main(["list"]) == 0
+    out = capsys.readouterr().out
+    assert "reconcile.validate_replicas" in out and "runlog.request_outcomes" in out
