@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replisync.llm.decontaminate import find_benchmark
 from replisync.llm.lines import dedup_lines
+from replisync.llm.minhash import near_duplicates
 from replisync.llm.mixing import mix_sources
 from replisync.llm.secrets import FORMS, find_secrets
 from replisync.llm.sharding import shard_documents
@@ -46,3 +48,16 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[count(kind) for kind in kinds], F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words inside passages of the benchmark and the items they come from."""
+    found = find_benchmark(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the group of documents that share 85% of their shingles, and whether it stays."""
+    found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"), 85)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
