@@ -11,6 +11,7 @@ from replisync.llm.minhash import near_duplicates
 from replisync.llm.mixing import mix_sources
 from replisync.llm.secrets import FORMS, find_secrets
 from replisync.llm.sharding import shard_documents
+from replisync.llm.vectors import near_vectors
 from replisync.session import read_table
 
 SHARDS = 24
@@ -61,3 +62,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group of documents that share 85% of their shingles, and whether it stays."""
     found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"), 85)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at cosine 0.9 or more, its group, and whether it stays."""
+    found = near_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
