@@ -86,16 +86,21 @@ def _verified(percent: int):
 
 
 def _close_pairs(least: float):
-    """Of the members of each group, pairs from different components whose sketches agree in ``least`` of their values."""
+    """Of the members of each group, pairs from different components whose sketches agree in ``least`` of their values.
+
+    A pair that shares several buckets comes from the smallest of them only.
+    """
 
     def run(group: pa.Table) -> pa.Table:
         uid, component = (group.column(c).to_numpy() for c in ("uid", "component"))
-        side = group.column("side").to_numpy()
+        side, bucket = group.column("side").to_numpy(), group.column("bucket")[0].as_py()
+        bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(uid), -1)
         sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(uid), -1)
         found = []
         for i in np.flatnonzero(side < 2):
             others = np.flatnonzero((component != component[i]) & (side == 2 if side[i] else uid > uid[i]))
             others = others[(sketch[others] == sketch[i]).mean(axis=1) >= least]
+            others = others[np.where(bands[others] == bands[i], bands[i], np.iinfo(np.int64).max).min(axis=1) == bucket]
             found += [(min(uid[i], uid[j]), max(uid[i], uid[j])) for j in others]
         pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -136,7 +141,7 @@ def _open_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame
     left = (dealt.withColumnRenamed("part", "p").join(meetings, ["bucket", "p"])
             .withColumn("side", F.when(F.col("p") == F.col("q"), 0).otherwise(1)).select(columns))
     right = dealt.withColumnRenamed("part", "q").join(meetings.where("p <> q"), ["bucket", "q"]).withColumn("side", F.lit(2)).select(columns)
-    groups = left.unionByName(right).join(nodes.select("uid", "sketch"), "uid")
+    groups = left.unionByName(right).join(nodes.select("uid", "sketch", "bands"), "uid")
     return groups.groupBy("bucket", "p", "q").applyInArrow(_close_pairs(least), "a bigint, b bigint").distinct()
 
 
