@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from replisync.llm.flat import ALPHANUMERIC, LOWER, Texts, Words, slices
-from replisync.llm.frames import packed, stored, unpacked
+from replisync.llm.frames import packed, stored, unpacked, without
 
 #: Benchmark windows sent to the executors at once (about 100 MB); a larger benchmark takes several scans.
 WINDOWS_PER_SCAN = 1_000_000
@@ -142,9 +142,5 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, remov
     clean = F.col("n_hit") == 0
     if remove == "documents":
         return found.where(clean).select("kept.*")
-    raw = F.col("text").cast("binary")
-    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("spans", lambda s: s["end"]))
-    ends = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.octet_length(raw).cast("long")))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring(raw, (a + 1).cast("int"), (b - a).cast("int")))
-    rest = F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part)).cast("string")
+    rest = without(F.col("text").cast("binary"), F.col("spans")).cast("string")
     return unpacked(found.withColumnRenamed("kept", "row").withColumn("rest", F.when(clean, F.col("text")).otherwise(rest)), text=F.col("rest"))

@@ -37,6 +37,14 @@ def unpacked(df: DataFrame, **new: Column) -> DataFrame:
     return df.select(*[F.col("row").getField(c).alias(c) for c in kept], *[value.alias(name) for name, value in new.items()])
 
 
+def without(raw: Column, spans: Column) -> Column:
+    """The bytes of ``raw`` outside ``spans``, an array of sorted ``start``, ``end`` that do not overlap."""
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(raw).cast("long")))
+    parts = F.zip_with(starts, ends, lambda a, b: F.substring(raw, (a + 1).cast("int"), (b - a).cast("int")))
+    return F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part))
+
+
 def uniform(*keys: Column | int) -> Column:
     """A number in [0, 1) that depends on the keys alone."""
     return F.pmod(F.xxhash64(*[F.lit(k) if isinstance(k, int) else k for k in keys]), F.lit(1 << 53)) / F.lit(float(1 << 53))

@@ -11,6 +11,7 @@ from replisync.llm.minhash import near_duplicates
 from replisync.llm.mixing import mix_sources
 from replisync.llm.secrets import FORMS, find_secrets
 from replisync.llm.sharding import shard_documents
+from replisync.llm.suffixes import repeated_passages
 from replisync.llm.vectors import near_vectors
 from replisync.session import read_table
 
@@ -68,3 +69,10 @@ def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, its links at cosine 0.9 or more, its group, and whether it stays."""
     found = near_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it earlier documents hold in passages of 50 bytes or more, and a digest of the rest."""
+    found = repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"))
