@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replisync.llm.decontaminate import find_benchmark
+from replisync.llm.html import extract_articles
 from replisync.llm.lines import dedup_lines
 from replisync.llm.minhash import near_duplicates
 from replisync.llm.mixing import mix_sources
@@ -76,3 +77,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its main text and how many characters that has."""
+    found = extract_articles(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
