@@ -18,11 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from replisync.llm.flat import Texts, hashed, mixed, slices
-from replisync.llm.frames import packed, unpacked, without
+from replisync.llm.frames import packed, unpacked
 
 LENGTH = 50
 GRAM = 16
@@ -31,6 +33,9 @@ GATHERED_BYTES = 8 << 20
 #: Text per bucket of the first and of the second exchange.
 GRAM_BUCKET, RUN_BUCKET = 32 << 20, 2 << 20
 
+RESULT = StructType([StructField("n_bytes", LongType()), StructField("spans", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))),
+                     StructField("remaining", BinaryType())])
+
 _SAME = np.arange(256, dtype=np.uint8)
 
 
@@ -92,8 +97,8 @@ def _opened(payloads: pa.ChunkedArray) -> pa.Table:
 def _gathered(batches: Iterator[pa.RecordBatch], read) -> Iterator[list]:
     """Results of ``read`` for slices that hold ``GATHERED_BYTES`` of text together."""
     found, size = [], 0
-    for batch in slices(batches, "text"):
-        texts = Texts.of(batch.column("text"))
+    for batch in slices(batches, "row.text"):
+        texts = Texts.of(batch.column("row").field("text"))
         found.append(read(batch, texts))
         size += len(texts.data)
         if size >= GATHERED_BYTES:
@@ -103,6 +108,10 @@ def _gathered(batches: Iterator[pa.RecordBatch], read) -> Iterator[list]:
         yield found
 
 
+def _doc(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.fill_null(batch.column("row").field("doc_id").cast(pa.int64()), np.iinfo(np.int64).max).to_numpy()
+
+
 def _sent(bucket: np.ndarray, columns: dict[str, np.ndarray | pa.Array]) -> Iterator[tuple[int, bytes]]:
     """Rows by bucket, packed."""
     order = np.argsort(bucket, kind="stable")
@@ -122,14 +131,16 @@ def _messages(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
 
 
 def _send_grams(buckets: int):
-    """Every run's q-gram, as number ``run`` of its document.  What is shared within the gathered text is settled at once."""
+    """Every run's q-gram, as number ``run`` of its document.  What is shared within the gathered text is settled at once.
+
+    32 bits of the hash are enough beside the bucket: a false match only lets a run go on to the second exchange.
+    """
 
     def read(batch: pa.RecordBatch, texts: Texts):
         row, _, _, gram = _runs(texts)
         counts = np.bincount(row, minlength=batch.num_rows)
         run = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        doc, key = (batch.column(c).to_numpy()[row] for c in ("doc", "key"))
-        return doc, key, run.astype(np.int32), gram
+        return _doc(batch)[row], batch.column("key").to_numpy()[row], run.astype(np.int32), gram
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _gathered(batches, read):
@@ -138,7 +149,7 @@ def _send_grams(buckets: int):
             out = [_settled(key=key[known], run=run[known])]
             some = np.flatnonzero(~known | _first(gram))
             out += _sent((gram[some] % np.uint64(buckets)).astype(np.int64), {
-                "doc": doc[some], "key": key[some], "run": run[some], "gram": gram[some].view(np.int64), "known": known[some]})
+                "doc": doc[some], "key": key[some], "run": run[some], "gram": (gram[some] >> np.uint64(32)).astype(np.uint32), "known": known[some]})
             yield _messages(out)
 
     return send
@@ -169,7 +180,7 @@ def _send_runs(buckets: int):
         index = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
         offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
         strings = pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(texts.data[index])])
-        doc, key = (batch.column(c).to_numpy()[row] for c in ("doc", "key"))
+        doc, key = _doc(batch)[row], batch.column("key").to_numpy()[row]
         return doc, key, start - texts.starts[row], size, gram, hashed(texts.sums(_SAME), start, end), strings
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,16 +246,24 @@ def _find_runs(group: pa.Table) -> pa.Table:
     return pa.table({"key": key[row], "start": places[begins] + offset, "end": places[stops] + offset + LENGTH})
 
 
-def _merged(ranges: Column) -> Column:
-    """Sorted byte ranges with overlapping and touching ones joined."""
-    kind = "array<struct<start:bigint,end:bigint>>"
-
-    def step(done: Column, r: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], r["end"]).alias("end"))))
-        return F.when((F.size(done) > 0) & (last["end"] >= r["start"]), joined).otherwise(F.concat(done, F.array(r)))
-
-    return F.aggregate(F.array_sort(ranges), F.array().cast(kind), step)
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ranges of each row to spans and take them out of its text."""
+    for batch in slices(batches, "row.text"):
+        sizes, spans, remaining = [], [], []
+        for text, ranges in zip(batch.column("row").field("text").cast(pa.binary()), batch.column("ranges").to_pylist(), strict=True):
+            raw, joined = text.as_py() or b"", []
+            for start, end in sorted((r["start"], r["end"]) for r in ranges or ()):
+                if joined and start <= joined[-1]["end"]:
+                    joined[-1]["end"] = max(end, joined[-1]["end"])
+                else:
+                    joined.append({"start": start, "end": end})
+            edges = [0, *(x for span in joined for x in (span["start"], span["end"])), len(raw)]
+            sizes.append(len(raw))
+            spans.append(joined)
+            remaining.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+        yield pa.RecordBatch.from_arrays([
+            batch.column("row"), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+            pa.array(remaining, pa.binary())], ["row", *RESULT.names])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -259,18 +278,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ids are one document as far as order goes, so their rows lose nothing to
     each other.  A NULL ``doc_id`` counts as larger than any other.
     """
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    key = F.xxhash64("doc_id", "text")
-    plain = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), key.alias("key"), text.alias("text"))
+    # both joins below take the same columns of `rows`, so Spark shuffles the texts once
+    rows = packed(docs, key=F.xxhash64("doc_id", "text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    def exchanged(rows: DataFrame, send, find, schema: str) -> DataFrame:
-        return rows.mapInArrow(send, "bucket bigint, payload binary").groupBy("bucket").applyInArrow(find, schema)
+    def exchanged(sent: DataFrame, send, find, schema: str) -> DataFrame:
+        return sent.mapInArrow(send, "bucket bigint, payload binary").groupBy("bucket").applyInArrow(find, schema)
 
-    shared = exchanged(plain, _send_grams(1 + total // GRAM_BUCKET), _find_grams, "key bigint, run int")
+    shared = exchanged(rows, _send_grams(1 + total // GRAM_BUCKET), _find_grams, "key bigint, run int")
     runs = shared.groupBy("key").agg(F.collect_set("run").alias("runs"))
-    found = exchanged(plain.join(runs, "key"), _send_runs(1 + total // RUN_BUCKET), _find_runs, "key bigint, start bigint, end bigint")
-    spans = found.groupBy("key").agg(_merged(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    joined = packed(docs, key=key).join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")))
-    raw = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    return unpacked(joined, n_bytes=F.octet_length(raw).cast("long"), spans=F.col("spans"), remaining=without(raw, F.col("spans")))
+    found = exchanged(rows.join(runs, "key"), _send_runs(1 + total // RUN_BUCKET), _find_runs, "key bigint, start bigint, end bigint")
+    ranges = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    cut = rows.join(ranges, "key", "left").select("row", "ranges").mapInArrow(_cut, StructType([rows.schema["row"], *RESULT.fields]))
+    return unpacked(cut, **{name: F.col(name) for name in RESULT.names})
