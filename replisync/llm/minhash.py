@@ -85,25 +85,35 @@ def _verified(percent: int):
     return run
 
 
-def _close_pairs(least: float):
-    """Of the members of each group, pairs from different components whose sketches agree in ``least`` of their values.
+def _new_links(percent: int):
+    """Links between members of a group that are in different components, enough to connect what is similar.
 
-    A pair that shares several buckets comes from the smallest of them only.
+    Pairs whose sketches are far apart are passed over; the others are decided on
+    their full sets, each in the smallest of the buckets that they share.
     """
 
     def run(group: pa.Table) -> pa.Table:
-        uid, component = (group.column(c).to_numpy() for c in ("uid", "component"))
-        side, bucket = group.column("side").to_numpy(), group.column("bucket")[0].as_py()
+        uid, component, side = (group.column(c).to_numpy() for c in ("uid", "component", "side"))
+        bucket = group.column("bucket")[0].as_py()
         bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(uid), -1)
         sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(uid), -1)
-        found = []
+        sets = []
+        for part in slices(group.to_batches(), "text"):
+            keys, counts = _shingles(part.column("text"))
+            sets += np.split(keys & np.uint64((1 << 52) - 1), np.cumsum(counts)[:-1])
+        component, found = component.copy(), []
         for i in np.flatnonzero(side < 2):
             others = np.flatnonzero((component != component[i]) & (side == 2 if side[i] else uid > uid[i]))
-            others = others[(sketch[others] == sketch[i]).mean(axis=1) >= least]
+            others = others[(sketch[others] == sketch[i]).mean(axis=1) >= percent / 100 - MARGIN]
             others = others[np.where(bands[others] == bands[i], bands[i], np.iinfo(np.int64).max).min(axis=1) == bucket]
-            found += [(min(uid[i], uid[j]), max(uid[i], uid[j])) for j in others]
-        pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            for j in others:
+                if component[i] != component[j]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                        found.append((uid[i], uid[j]))
+                        component[component == component[j]] = component[i]
+        links = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return run
 
@@ -120,8 +130,8 @@ def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(roots, "uid", "left").withColumn("component", F.coalesce("root", "uid")).drop("root")
 
 
-def _open_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs of one bucket in different components whose sketches agree in ``least`` of their values.
+def _missing_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links that connect similar members of one bucket that are still in different components.
 
     A large component of a bucket is dealt into blocks of its own, the small
     ones share blocks.  Blocks meet in pairs, but never two of one component, so
@@ -141,8 +151,8 @@ def _open_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame
     left = (dealt.withColumnRenamed("part", "p").join(meetings, ["bucket", "p"])
             .withColumn("side", F.when(F.col("p") == F.col("q"), 0).otherwise(1)).select(columns))
     right = dealt.withColumnRenamed("part", "q").join(meetings.where("p <> q"), ["bucket", "q"]).withColumn("side", F.lit(2)).select(columns)
-    groups = left.unionByName(right).join(nodes.select("uid", "sketch", "bands"), "uid")
-    return groups.groupBy("bucket", "p", "q").applyInArrow(_close_pairs(least), "a bigint, b bigint").distinct()
+    groups = left.unionByName(right).join(nodes.select("uid", "sketch", "bands"), "uid").join(texts, "uid")
+    return groups.groupBy("bucket", "p", "q").applyInArrow(_new_links(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -169,10 +179,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                .where("members > 1").groupBy("members", "hub", "all").agg(F.min("bucket").alias("bucket")))
     members = stored(placed.join(buckets, "bucket").select("bucket", "members", "hub", "uid"), "buckets")
 
-    # each document against the first of its buckets, then whatever that left unconnected
+    # each document against the first of its buckets, then against all that it is not connected with yet
     links = stored(_verify(members.where("uid <> hub").select(F.col("hub").alias("a"), F.col("uid").alias("b")).distinct(), texts, percent), "links")
-    left = _with_component(members.where("members > 2").select("bucket", "uid"), links)
-    more = _verify(_open_pairs(left, nodes, percent / 100 - MARGIN), texts, percent)
+    unsettled = _with_component(members.where("members > 2").select("bucket", "uid"), links)
+    more = _missing_links(unsettled, nodes, texts, percent)
     roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "uid")
 
     node_of = nodes.join(roots, "uid", "left").select(*same, F.coalesce("root", "uid").alias("component"))
