@@ -25,7 +25,7 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("window must be positive")
     key = F.xxhash64(F.lit("row"), F.col("doc_id"), F.col("text"))
     lines = F.split(F.col("text"), "\n", -1)
-    trimmed = docs.select(F.col("doc_id").alias("id"), key.alias("key"), F.transform(lines, F.trim).alias("lines"))
+    trimmed = docs.select(F.col("doc_id").alias("id"), key.alias("key"), F.transform(lines, lambda line: F.trim(line)).alias("lines"))
 
     def fingerprint(at):
         part = F.slice("lines", at, window)
