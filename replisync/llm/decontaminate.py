@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from replisync.llm.flat import ALPHANUMERIC, LOWER, Texts, Words, slices
-from replisync.llm.frames import packed, stored, unpacked, without
+from replisync.llm.frames import keeping, packed, stored, unpacked, without
 
 #: Benchmark windows sent to the executors at once (about 100 MB); a larger benchmark takes several scans.
 WINDOWS_PER_SCAN = 1_000_000
@@ -138,9 +138,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, remov
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    found = find_benchmark(docs.select(F.struct(*docs.columns).alias("kept"), "text"), benchmark, window)
-    clean = F.col("n_hit") == 0
-    if remove == "documents":
-        return found.where(clean).select("kept.*")
-    rest = without(F.col("text").cast("binary"), F.col("spans")).cast("string")
-    return unpacked(found.withColumnRenamed("kept", "row").withColumn("rest", F.when(clean, F.col("text")).otherwise(rest)), text=F.col("rest"))
+
+    def step(rows: DataFrame) -> DataFrame:
+        found, clean = find_benchmark(rows, benchmark, window), F.col("n_hit") == 0
+        if remove == "documents":
+            return found.where(clean)
+        rest = without(F.col("text").cast("binary"), F.col("spans")).cast("string")
+        return found.withColumn("text", F.when(clean, F.col("text")).otherwise(rest))
+
+    return keeping(docs, FOUND.names, step)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def unpacked(df: DataFrame, **new: Column) -> DataFrame:
     return df.select(*[F.col("row").getField(c).alias(c) for c in kept], *[value.alias(name) for name, value in new.items()])
 
 
+def keeping(docs: DataFrame, made: Iterable[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``step``, which filters or changes rows with the help of new columns ``made``.
+
+    Input columns of such a name are set aside meanwhile.
+    """
+    names = {name.lower() for name in made}
+    aside = {c: f"aside {i}" for i, c in enumerate(docs.columns) if c.lower() in names}
+    found = step(docs.withColumnsRenamed(aside))
+    return found.select(*[F.col(_quoted(aside.get(c, c))).alias(c) for c in docs.columns])
+
+
 def without(raw: Column, spans: Column) -> Column:
     """The bytes of ``raw`` outside ``spans``, an array of sorted ``start``, ``end`` that do not overlap."""
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))

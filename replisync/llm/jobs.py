@@ -13,6 +13,7 @@ from replisync.llm.mixing import mix_sources
 from replisync.llm.secrets import FORMS, find_secrets
 from replisync.llm.sharding import shard_documents
 from replisync.llm.suffixes import repeated_passages
+from replisync.llm.toxicity import Network, fit, score_toxicity
 from replisync.llm.vectors import near_vectors
 from replisync.session import read_table
 
@@ -83,3 +84,21 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its main text and how many characters that has."""
     found = extract_articles(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def in_fold(doc_id: str = "doc_id") -> Column:
+    """Whether a row is kept back from training: a fifth of all, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_network(spark: SparkSession, data_dir: str) -> Network:
+    """A network trained on the labelled documents outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label")).where("label is not null").where(~in_fold())
+    return fit(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, and whether its label was kept from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_network(spark, data_dir))
+    return scored.select("doc_id", in_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
