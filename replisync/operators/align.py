@@ -25,36 +25,74 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def align_to_schema(df: DataFrame, schema: T.StructType, *, lenient: bool = False) -> DataFrame:
+def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by exact name, in order, cast to its types.
 
     Extra source columns are dropped.  A missing column raises
-    :class:`SchemaMismatchError`, and a non-NULL value that cannot be
-    converted fails the job, whatever the session's ANSI setting.  With
-    ``lenient`` a missing column is filled with NULL and such values become
-    NULL instead.
+    :class:`SchemaMismatchError`.  A non-NULL value that cannot be converted
+    fails the job, whatever the session's ANSI setting, and so does a text that
+    a whole number would not print back, such as ``06010``.
     """
     fields = {f.name: f for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in fields]
-    if missing and not lenient:
+    if missing:
         raise SchemaMismatchError(f"source lacks target columns {missing}")
     cols = []
     for f in schema.fields:
-        if f.name not in fields:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-            continue
         c = col(f.name)
         if fields[f.name].dataType != f.dataType:
             converted = c.try_cast(f.dataType)
-            if not lenient:
-                converted = F.when(c.isNotNull() & converted.isNull(), F.raise_error(
-                    F.concat(F.lit(f"cannot convert column {f.name} to {f.dataType.simpleString()}: "),
-                             c.cast("string")))).otherwise(converted)
-            c = converted
+            lost = c.isNotNull() & converted.isNull()
+            if isinstance(fields[f.name].dataType, T.StringType) and isinstance(f.dataType, T.IntegralType):
+                lost = c.isNotNull() & ~converted.cast("string").eqNullSafe(c)
+            c = F.when(lost, F.raise_error(
+                F.concat(F.lit(f"cannot convert column {f.name} to {f.dataType.simpleString()}: "),
+                         c.cast("string")))).otherwise(converted)
         cols.append(c.alias(f.name))
     return df.select(cols)
 
 
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """A type that holds every value of both types exactly, or None.
+
+    Text holds whole numbers as they print.  Doubles hold 15 decimal digits.
+    """
+    whole = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+    digits = {id(t): (whole[type(t)], 0) if type(t) in whole else (t.precision, t.scale) if isinstance(t, T.DecimalType) else None
+              for t in (a, b)}
+    if a == b:
+        return a
+    if digits[id(a)] and digits[id(b)]:
+        if type(a) in whole and type(b) in whole:
+            return max(a, b, key=lambda t: whole[type(t)])
+        scale = max(digits[id(a)][1], digits[id(b)][1])
+        precision = max(p - s for p, s in digits.values()) + scale
+        return T.DecimalType(precision, scale) if precision <= 38 else None
+    floating = (T.FloatType, T.DoubleType)
+    for one, other in ((a, b), (b, a)):
+        if isinstance(one, floating):
+            exact = isinstance(other, floating) or (digits[id(other)] and digits[id(other)][0] <= 15)
+            return T.DoubleType() if exact else None
+        if isinstance(one, T.StringType):
+            return one if type(other) in whole else None
+    return None
+
+
+def same_types(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """Both sides with ``left``'s columns in common types, and whether they have the same shape.
+
+    The shape differs when a column is missing on one side or its types have
+    nothing in common; then no row of one side can equal one of the other.  Such
+    a column is NULL on the right.
+    """
+    types = {f.name: f.dataType for f in right.schema.fields}
+    common = {f.name: common_type(f.dataType, types[f.name]) for f in left.schema.fields if f.name in types}
+    fits = set(types) == set(left.columns) and None not in common.values()
+    wanted = {f.name: common.get(f.name) or f.dataType for f in left.schema.fields}
+    return (left.select([col(c).cast(t).alias(c) for c, t in wanted.items()]),
+            right.select([(col(c) if common.get(c) else F.lit(None)).cast(t).alias(c) for c, t in wanted.items()]), fits)
+
+
 def sql_type_name(dt: T.DataType) -> str:
     """Spark SQL name of a type, as ``DESCRIBE`` prints it upper-cased (``DECIMAL(12,2)``)."""
     if isinstance(dt, T.ArrayType):

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replisync.functions.columns import all_not_null, col, differs
-from replisync.operators.align import align_to_schema
+from replisync.operators.align import align_to_schema, same_types
 
 LEFT = "__left"
 RIGHT = "__right"
+SHAPE = "__shape"
 
 
 def _map_columns(df: DataFrame) -> list[str]:
@@ -44,17 +45,18 @@ def _restore_maps(df: DataFrame, template: DataFrame) -> DataFrame:
 def signed_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every distinct row of either side with its multiplicity on each side.
 
-    ``right`` is aligned to ``left`` by name; a column it lacks is NULL and a
-    value that cannot be converted to the left type becomes NULL, so such
-    differences surface as mismatches instead of errors.
+    Columns are matched by name and compared in a type that holds both sides
+    exactly, so ``1`` and ``1.7`` differ and INT and BIGINT can agree.  When one
+    side lacks a column or its types have nothing in common, no row matches.
     """
     cols = left.columns
-    r = align_to_schema(right, left.schema, lenient=True)
-    tagged = (comparable(left).select(*[col(c) for c in cols], F.lit(1).alias(LEFT), F.lit(0).alias(RIGHT))
-              .unionByName(comparable(r).select(*[col(c) for c in cols], F.lit(0).alias(LEFT),
-                                                F.lit(1).alias(RIGHT))))
-    return (tagged.groupBy([col(c) for c in cols])
-            .agg(F.sum(LEFT).cast("bigint").alias(LEFT), F.sum(RIGHT).cast("bigint").alias(RIGHT)))
+    one, other, fits = same_types(left, right)
+    side = [F.lit(None if fits else name).cast("string").alias(SHAPE) for name in ("left", "right")]
+    tagged = (comparable(one).select(*[col(c) for c in cols], side[0], F.lit(1).alias(LEFT), F.lit(0).alias(RIGHT))
+              .unionByName(comparable(other).select(*[col(c) for c in cols], side[1], F.lit(0).alias(LEFT), F.lit(1).alias(RIGHT))))
+    counts = tagged.groupBy(*[col(c) for c in cols], SHAPE).agg(F.sum(LEFT).cast("bigint").alias(LEFT), F.sum(RIGHT).cast("bigint").alias(RIGHT))
+    original = {f.name: f.dataType for f in comparable(left).schema.fields}
+    return counts.select(*[col(c).try_cast(original[c]).alias(c) if original[c] != counts.schema[c].dataType else col(c) for c in cols], LEFT, RIGHT)
 
 
 def expand_counts(df: DataFrame, count: str, chunk_rows: int = 1_000_000) -> DataFrame:
@@ -124,10 +126,14 @@ REPORT_SCHEMA = ("name string, source_rows bigint, target_rows bigint, missing_r
 
 
 def validate_pair(name: str, source: DataFrame, replica: DataFrame) -> DataFrame:
-    """Count check and full-row check for one source and its replica, in one pass."""
+    """Count check and full-row check for one source and its replica, in one pass.
+
+    A replica that lacks a column, has one more, or holds one in a type that
+    cannot be compared fails the row check, even when both sides are empty.
+    """
     rep = multiset_report(source, replica)
     count_ok = F.col("source_rows") == F.col("target_rows")
-    scan_ok = F.col("missing_rows") == 0
+    scan_ok = (F.col("missing_rows") == 0) & F.lit(same_types(source, replica)[2])
     return rep.select(F.lit(name).alias("name"), "*", count_ok.alias("count_ok"),
                       scan_ok.alias("scan_ok"), (count_ok & scan_ok).alias("passed"))
 
@@ -167,8 +173,8 @@ def run_summary(report: DataFrame) -> DataFrame:
 def changed_columns_by_key(source: DataFrame, replica: DataFrame, keys: list[str]) -> DataFrame:
     """For replica rows whose key also occurs in the source, the names of the
     columns whose values differ (in table column order); equal pairs drop out."""
-    r = align_to_schema(replica, source.schema, lenient=True)
-    value_cols = [c for c in source.columns if c not in keys]
+    order, (source, r, _) = source.columns, same_types(source, replica)
+    value_cols = [c for c in order if c not in keys]
     s = source.filter(all_not_null(keys)).select(*[col(k) for k in keys],
                                                  *[col(c).alias(f"__s_{i}") for i, c in enumerate(value_cols)])
     t = r.filter(all_not_null(keys)).select(*[col(k) for k in keys],
@@ -225,7 +231,7 @@ def snapshot_change_set(old: DataFrame, new: DataFrame, keys: list[str]) -> Data
     keyed and take no part.  Built from one inner join and two anti joins,
     all of which adaptive execution can split when a key is hot.
     """
-    o = align_to_schema(old, new.schema, lenient=True).filter(all_not_null(keys))
+    o = align_to_schema(old, new.schema).filter(all_not_null(keys))
     n = new.filter(all_not_null(keys))
     value_cols = [c for c in new.columns if c not in keys]
     kc = [col(k) for k in keys]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replisync.functions.columns import all_not_null, col, strip_ws
-from replisync.operators.align import align_to_schema
+from replisync.operators.align import SchemaMismatchError, same_types
 from replisync.operators.diff import LEFT, RIGHT, signed_counts
 
 
@@ -34,7 +34,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def column_profile_compare(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Source and replica profiles side by side, one row per source column."""
-    r = align_to_schema(replica, source.schema, lenient=True)
+    source, r, _ = same_types(source, replica)
     s = column_profile(source).select("ordinal", "column_name", F.col("non_null").alias("source_non_null"),
                                       F.col("distinct").alias("source_distinct"))
     t = column_profile(r).select("column_name", F.col("non_null").alias("replica_non_null"),
@@ -99,6 +99,13 @@ def approx_quantiles_by(df: DataFrame, group: str, column: str,
     return out.select(col(group), "n", *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
+def _same_shape(source: DataFrame, replica: DataFrame) -> tuple[DataFrame, DataFrame]:
+    source, replica, fits = same_types(source, replica)
+    if not fits:
+        raise SchemaMismatchError("the replica has other columns than its source, or types that cannot be compared")
+    return source, replica
+
+
 def key_sample(keys: list[str], fraction: float, seed: int) -> Column:
     """A sample of key values chosen by hash, so both sides pick the same keys."""
     buckets = 1_000_000
@@ -114,10 +121,11 @@ def sampled_diff_estimate(source: DataFrame, replica: DataFrame, keys: list[str]
     with a NULL key are compared in full.  Sampled differences are scaled by
     ``1 / fraction``.  Only the sampled rows reach the shuffle.
     """
+    source, replica = _same_shape(source, replica)
     keyed = all_not_null(keys)
     pick = key_sample(keys, fraction, seed)
     s = source.filter(~keyed | pick)
-    r = align_to_schema(replica, source.schema, lenient=True).filter(~keyed | pick)
+    r = replica.filter(~keyed | pick)
     g = signed_counts(s, r)
     surplus = F.col(LEFT) - F.col(RIGHT)
     is_keyed = all_not_null(keys)
@@ -151,8 +159,11 @@ def bucket_checksums(df: DataFrame, key: str, splits: list[float], columns: list
     from pyspark.ml.feature import Bucketizer
     h = row_checksum(columns).cast("decimal(38,0)")
     keyed = df.select(col(key).cast("double").alias("__kd"), col(key).cast("bigint").alias("__k"), h.alias("__h"))
-    ranged = Bucketizer(splits=splits, inputCol="__kd", outputCol="__b", handleInvalid="keep").transform(
-        keyed.fillna(float("nan"), subset=["__kd"]))
+    if len(splits) > 2:
+        ranged = Bucketizer(splits=splits, inputCol="__kd", outputCol="__b", handleInvalid="keep").transform(
+            keyed.fillna(float("nan"), subset=["__kd"]))
+    else:  # one range
+        ranged = keyed.withColumn("__b", F.lit(0))
     bucket = F.when(F.col("__k").isNotNull(), F.col("__b").cast("int"))
     return (ranged.select(bucket.alias("bucket"), "__k", "__h")
             .groupBy("bucket")
@@ -171,7 +182,7 @@ def bucket_checksum_compare(source: DataFrame, replica: DataFrame, key: str,
     every range present on either side with ``matches``; a mismatching range
     is where a full row comparison is worth running.  The key must be numeric.
     """
-    r = align_to_schema(replica, source.schema, lenient=True)
+    source, r = _same_shape(source, replica)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({float(x) for x in source.select(col(key).cast("double").alias("k"))
                    .approxQuantile("k", probs, relative_error)})
