@@ -9,18 +9,11 @@ means a write that failed midway never hides the previous version and is
 never read.  Old folders stay until the caller expires them (see
 :func:`replisync.plans.storage.stale_replica_versions`).  The convention
 assumes one writer per replica.
-
-Optionally a replica is bucketed on its merge key: each version is written
-with ``bucketBy`` and recorded in ``<location>/_bucketing/v<N>.json``, and
-reading it registers the folder as a bucketed table.  A merge into a
-bucketed replica then reads the replica already partitioned by key, so only
-the incoming source rows are shuffled, never the replica itself.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 from dataclasses import dataclass
 
@@ -66,72 +59,34 @@ class WriteResult:
     rows: int
 
 
-def _table_name(path: str) -> str:
-    return "replisync_v_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
-
-
-def _spec_path(location: str, version: int) -> str:
-    return f"{location.rstrip('/')}/_bucketing/v{version}.json"
+def next_version_path(spark: SparkSession, location: str) -> str:
+    """The folder that the next write at ``location`` takes."""
+    existing = _version_dirs(spark, location)
+    return f"{location.rstrip('/')}/v{existing[-1][0] + 1 if existing else 1}"
 
 
-def write_version(df: DataFrame, location: str, fmt: str = "parquet", num_files: int | None = None,
-                  bucketing: tuple[int, list[str]] | None = None) -> WriteResult:
+def write_version(df: DataFrame, location: str, fmt: str = "parquet", num_files: int | None = None) -> WriteResult:
     """Write ``df`` as the next version of the replica at ``location``.
 
     The row count comes from the write itself (an observed metric), so the
-    data is not scanned twice.  ``num_files`` coalesces the output;
-    ``bucketing`` (bucket count, key columns) writes it bucketed instead.
+    data is not scanned twice.  ``num_files`` coalesces the output.
     """
-    spark = df.sparkSession
-    location = location.rstrip("/")
-    existing = _version_dirs(spark, location)
-    n = (existing[-1][0] + 1) if existing else 1
-    path = f"{location}/v{n}"
-    obs = Observation(f"rows_v{n}_{hashlib.sha1(path.encode()).hexdigest()[:8]}")
+    path = next_version_path(df.sparkSession, location)
+    obs = Observation(f"rows_{hashlib.sha1(path.encode()).hexdigest()[:12]}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if bucketing:
-        buckets, keys = bucketing
-        (out.write.format(fmt).bucketBy(buckets, *keys).option("path", path)
-         .mode("errorifexists").saveAsTable(_table_name(path)))
-        paths.touch(spark, _spec_path(location, n), json.dumps({"buckets": buckets, "keys": keys}))
-    else:
-        if num_files:
-            out = out.coalesce(num_files)
-        out.write.format(fmt).mode("errorifexists").save(path)
-    return WriteResult(path, n, int(obs.get["rows"]))
-
-
-def read_version(spark: SparkSession, location: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read one version; a bucketed version is registered (once) as a bucketed
-    table so that joins and aggregations on its key need no shuffle."""
-    m = _VERSION.match(path.rstrip("/").rsplit("/", 1)[-1])
-    spec_file = _spec_path(location, int(m.group(1))) if m else None
-    if not spec_file or not paths.exists(spark, spec_file):
-        return spark.read.format(fmt).load(path)
-    spec = json.loads(spark.read.text(spec_file, wholetext=True).first()[0])
-    name = _table_name(path)
-    if not spark.catalog.tableExists(name):
-        schema = spark.read.format(fmt).load(path).schema
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        keys = ", ".join(f"`{k}`" for k in spec["keys"])
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} "
-                  f"CLUSTERED BY ({keys}) INTO {int(spec['buckets'])} BUCKETS LOCATION '{path}'")
-    return spark.table(name)
+    if num_files:
+        out = out.coalesce(num_files)
+    out.write.format(fmt).mode("errorifexists").save(path)
+    return WriteResult(path, int(path.rsplit("/v", 1)[1]), int(obs.get["rows"]))
 
 
 class ReplicaStore:
-    """Replicas below one root, one folder per kind: ``<root>/<kind>/<name>``.
-
-    With ``buckets``, versions written with key columns are bucketed on them
-    (see the module documentation); choose the count so that a bucket of the
-    largest replica is a few hundred megabytes.
-    """
+    """Replicas below one root, one folder per kind: ``<root>/<kind>/<name>``."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self.buckets = buckets
 
     def location(self, kind: str, name: str) -> str:
         if not name or "/" in name:
@@ -148,10 +103,8 @@ class ReplicaStore:
         path = self.current(kind, name)
         if path is None:
             raise FileNotFoundError(f"no finished replica for {kind}/{name}")
-        return read_version(self.spark, self.location(kind, name), path, self.fmt)
+        return self.spark.read.format(self.fmt).load(path)
 
-    def write(self, df: DataFrame, kind: str, name: str, num_files: int | None = None,
-              keys: list[str] | None = None) -> WriteResult:
-        """Write the next version; bucketed on ``keys`` when the store buckets."""
-        bucketing = (self.buckets, list(keys)) if self.buckets and keys else None
-        return write_version(df, self.location(kind, name), self.fmt, num_files, bucketing)
+    def write(self, df: DataFrame, kind: str, name: str, num_files: int | None = None) -> WriteResult:
+        """Write the next version."""
+        return write_version(df, self.location(kind, name), self.fmt, num_files)

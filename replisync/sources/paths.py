@@ -69,6 +69,16 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small marker file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Move one file to ``dst``, creating the parent folder."""
     fs, s = _fs(spark, src)

@@ -5,49 +5,56 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from replisync.sinks.replica_store import current_version_path, read_version, write_version
+from replisync.functions.columns import col
+from replisync.sinks.replica_store import current_version_path, next_version_path, versions, write_version
 from replisync.sources import paths
 
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
 class VersionedSink:
-    """Applies each micro-batch to the table at ``location`` with ``combine``.
+    """Writes each micro-batch as one version of the table at ``location``.
 
     ``combine(current, batch)`` returns the table's next contents (``current``
-    is None before the first version).  The result is written as a new
-    version, then ``_commits/<batch_id>`` records the batch.  A batch whose
-    marker exists is skipped, so replays after a restart apply nothing twice.
-    A crash between the version commit and the marker re-applies that one
-    batch on restart; the combines used here are idempotent, so the table is
-    still right.  ``bucketing`` (bucket count, key columns) writes every
-    version bucketed, so a keyed combine reads the table without a shuffle.
+    is None before the first version).  Without ``combine`` a version holds its
+    batch alone, so the work follows the batch and not the table; read such a
+    table with :func:`latest_rows`.
+
+    ``_commits/<batch_id>`` names the version that the batch makes and is
+    written before it.  A batch sent again after a restart is skipped if that
+    version is finished, and made anew if not, so no batch is applied twice.
     """
 
-    def __init__(self, location: str, combine: Combine, fmt: str = "parquet",
-                 bucketing: tuple[int, list[str]] | None = None):
+    def __init__(self, location: str, combine: Combine | None = None, fmt: str = "parquet"):
         self.location = location.rstrip("/")
         self.combine = combine
         self.fmt = fmt
-        self.bucketing = bucketing
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.location}/_commits/{batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if paths.exists(spark, self._marker(batch_id)):
+        spark, marker = batch.sparkSession, f"{self.location}/_commits/{batch_id}"
+        if paths.exists(spark, marker) and paths.exists(spark, f"{paths.read_text(spark, marker)}/_SUCCESS"):
             return
-        current = self.read(spark)
-        result = write_version(self.combine(current, batch), self.location, self.fmt, bucketing=self.bucketing)
-        paths.touch(spark, self._marker(batch_id), result.path)
+        paths.touch(spark, marker, next_version_path(spark, self.location))
+        write_version(self.combine(self.read(spark), batch) if self.combine else batch, self.location, self.fmt)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         path = current_version_path(spark, self.location)
-        return read_version(spark, self.location, path, self.fmt) if path else None
+        return spark.read.format(self.fmt).load(path) if path else None
 
     def initialise(self, df: DataFrame) -> None:
         """Store ``df`` as the first version, before any batch arrives."""
         if current_version_path(df.sparkSession, self.location) is None:
-            write_version(df, self.location, self.fmt, bucketing=self.bucketing)
+            write_version(df, self.location, self.fmt)
+
+
+def latest_rows(spark: SparkSession, location: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+    """The newest row of each key over all finished versions; NULL keys count as equal."""
+    finished = [path for _, done, path in versions(spark, location) if done]
+    if not finished:
+        raise FileNotFoundError(f"no finished version at {location}")
+    rows = spark.read.format(fmt).load(finished)
+    version = F.regexp_extract(F.col("_metadata.file_path"), "/v([0-9]+)/[^/]*$", 1).cast("int")
+    newest = rows.groupBy(*[col(k) for k in keys]).agg(F.max_by(F.struct(*[col(c) for c in rows.columns]), version).alias("newest"))
+    return newest.select("newest.*")

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from replisync.functions.columns import col
 from replisync.operators.merge import merge_upsert
 from replisync.plans import runlog, storage
-from replisync.streaming.sink import VersionedSink
+from replisync.streaming.sink import VersionedSink, latest_rows
 
 
 def _read(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -47,18 +46,6 @@ def _start(df: DataFrame, sink: VersionedSink, checkpoint: str, mode: str,
         spark.conf.set(key, before)
 
 
-def replace_by_key(keys: list[str]):
-    """Combine for update-mode aggregations: changed rows replace their key
-    (NULL key values match each other, as grouping treats them)."""
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        changed = batch.select(*[col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-        cond = [current[k].eqNullSafe(changed[f"__k{i}"]) for i, k in enumerate(keys)]
-        return current.join(changed, cond, "left_anti").unionByName(batch)
-    return combine
-
-
 # -- run status -----------------------------------------------------------
 STATUS_KEYS = ["request_id", "item_no"]
 
@@ -76,62 +63,54 @@ def start_run_status(spark: SparkSession, events: str, location: str, checkpoint
     df = (_read(spark, events, max_files_per_trigger)
           .groupBy(*STATUS_KEYS).agg(runlog.latest_state().alias("s"))
           .select(*STATUS_KEYS, *[F.col(f"s.{f}").alias(f) for f in runlog.STATE_FIELDS]))
-    return _start(df, VersionedSink(location, replace_by_key(STATUS_KEYS)), checkpoint, "update",
+    return _start(df, VersionedSink(location), checkpoint, "update",
                   trigger_available, state_partitions)
 
 
+def run_status(spark: SparkSession, location: str) -> DataFrame:
+    """The state table that :func:`start_run_status` keeps."""
+    return latest_rows(spark, location, STATUS_KEYS)
+
+
 # -- rows written per dataset ----------------------------------------------
 TOTAL_KEYS = ["source_type", "dataset"]
 
 
 def start_dataset_rows(spark: SparkSession, events: str, location: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, duplicate_window: str | None = None,
+                       max_files_per_trigger: int | None = None,
                        trigger_available: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Running totals of rows written and loads per dataset.
 
-    Repeated deliveries count once.  By default every ``event_id`` seen is
-    kept in the de-duplication state, which is exact for any arrival order;
-    the state grows with the number of events (use the RocksDB state store
-    for a long-lived log).  When the log is known to arrive in ``logged_at``
-    order, ``duplicate_window`` bounds the state instead: repeats are removed
-    within a watermark on ``logged_at`` that far behind the newest event, and
-    anything older than the watermark, which can only be a repeat, is dropped.
+    Repeated deliveries count once, in any order of arrival: every ``event_id``
+    seen is kept in the de-duplication state.  That state grows with the number
+    of events, so use the RocksDB state store for a long-lived log.
     """
-    ev = _read(spark, events, max_files_per_trigger)
-    if duplicate_window:
-        # the watermark needs a zoned timestamp; logged_at is read in the session zone for it
-        ev = (ev.withColumn("__logged", F.col("logged_at").cast("timestamp"))
-              .withWatermark("__logged", duplicate_window)
-              .dropDuplicatesWithinWatermark(["event_id"]))
-    else:
-        ev = ev.dropDuplicates(["event_id"])
+    ev = _read(spark, events, max_files_per_trigger).dropDuplicates(["event_id"])
     ev = ev.filter(F.col("status") == "succeeded")
     df = ev.groupBy(*TOTAL_KEYS).agg(
         F.sum(F.coalesce("rows_written", F.lit(0))).cast("bigint").alias("rows_written"),
         F.count_if(F.col("action").isin("full_load", "merge")).cast("bigint").alias("loads"))
-    return _start(df, VersionedSink(location, replace_by_key(TOTAL_KEYS)), checkpoint, "update",
+    return _start(df, VersionedSink(location), checkpoint, "update",
                   trigger_available, state_partitions)
 
 
+def dataset_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The totals that :func:`start_dataset_rows` keeps."""
+    return latest_rows(spark, location, TOTAL_KEYS)
+
+
 # -- landing discovery -----------------------------------------------------
 def start_landing_discovery(spark: SparkSession, listing: str, location: str, checkpoint: str,
                             landing: str = storage.LANDING, max_files_per_trigger: int | None = None,
                             trigger_available: bool = True) -> StreamingQuery:
     """Landing CSV candidates found as listing entries arrive (one row per path)."""
     df = storage.landing_candidates(_read(spark, listing, max_files_per_trigger), landing)
-
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        fresh = batch.dropDuplicates(["path"])
-        if current is None:
-            return fresh
-        return current.unionByName(fresh.join(current.select("path"), "path", "left_anti"))
-
-    return _start(df, VersionedSink(location, combine), checkpoint, "append", trigger_available)
+    return _start(df, VersionedSink(location), checkpoint, "append", trigger_available)
 
 
 def landing_datasets(spark: SparkSession, location: str) -> DataFrame:
     """Discovered landing datasets with the ``ambiguous`` flag."""
-    cand = VersionedSink(location, None).read(spark)
+    cand = latest_rows(spark, location, ["path"])
     counts = cand.groupBy("name").agg(F.count(F.lit(1)).alias("__n"))
     return cand.join(counts, "name").select("name", "path", "size_bytes", (F.col("__n") > 1).alias("ambiguous"))
 
@@ -139,18 +118,15 @@ def landing_datasets(spark: SparkSession, location: str) -> DataFrame:
 # -- replica sync ------------------------------------------------------------
 def start_replica_sync(spark: SparkSession, rows: str, location: str, checkpoint: str, keys: list[str],
                        initial: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                       trigger_available: bool = True, buckets: int | None = None) -> StreamingQuery:
+                       trigger_available: bool = True) -> StreamingQuery:
     """Upsert each micro-batch of source rows into the replica at ``location``.
 
     Every batch becomes a new replica version.  ``initial`` seeds the replica
     when it has no version yet.  The whole replica is rewritten per batch, so
-    batches should be large relative to the replica's file count.  With
-    ``buckets`` the replica is bucketed on ``keys`` and each merge shuffles
-    only the batch.
+    batches should be large relative to the replica's file count.
     """
     sink = VersionedSink(location, lambda current, batch: batch if current is None
-                         else merge_upsert(current, batch, keys),
-                         bucketing=(buckets, list(keys)) if buckets else None)
+                         else merge_upsert(current, batch, keys))
     if initial is not None:
         sink.initialise(initial)
     return _start(_read(spark, rows, max_files_per_trigger), sink, checkpoint, "append", trigger_available)
@@ -158,7 +134,7 @@ def start_replica_sync(spark: SparkSession, rows: str, location: str, checkpoint
 
 def read_table_version(spark: SparkSession, location: str) -> DataFrame:
     """The current version a streaming sink has written."""
-    df = VersionedSink(location, None).read(spark)
+    df = VersionedSink(location).read(spark)
     if df is None:
         raise FileNotFoundError(f"no finished version at {location}")
     return df

@@ -42,10 +42,10 @@ def test_run_status_restarts_from_checkpoint(spark):
     loc, chk = work_dir(spark, "t-status"), work_dir(spark, "t-chk")
     q = streams.start_run_status(spark, src, loc, chk, 1, trigger_available=True)
     q.awaitTermination()
-    first = rows_of(streams.read_table_version(spark, loc))
+    first = rows_of(streams.run_status(spark, loc))
     q = streams.start_run_status(spark, src, loc, chk, 1, trigger_available=True)
     q.awaitTermination()
-    assert rows_of(streams.read_table_version(spark, loc)) == first
+    assert rows_of(streams.run_status(spark, loc)) == first
     assert first == rows_of(latest_item_status(spark.createDataFrame(rows, EVENT_SCHEMA)))
 
 
@@ -54,7 +54,7 @@ def test_dataset_rows_count_repeats_once(spark):
     src = write_chunks(spark, rows, 3)
     loc, chk = work_dir(spark, "t-rows"), work_dir(spark, "t-chk")
     streams.start_dataset_rows(spark, src, loc, chk, 1).awaitTermination()
-    got = {(r.dataset): (r.rows_written, r.loads) for r in streams.read_table_version(spark, loc).collect()}
+    got = {(r.dataset): (r.rows_written, r.loads) for r in streams.dataset_rows(spark, loc).collect()}
     want = {}
     for r in rows:
         if r[6] == "succeeded":
@@ -94,3 +94,32 @@ def test_sink_skips_a_committed_batch(spark):
     sink(batch, 0)
     sink(batch, 1)
     assert sink.read(spark).count() == 2
+
+
+def test_batch_sent_again_after_a_crash_is_applied_once(spark):
+    from replisync.operators.merge import merge_upsert
+    from replisync.sinks import replica_store
+    from replisync.sources import paths
+    from replisync.streaming.sink import VersionedSink
+    loc = work_dir(spark, "t-crash")
+    schema = "id bigint, v string"
+    sink = VersionedSink(loc, lambda current, batch: merge_upsert(current, batch, ["id"]))
+    sink.initialise(spark.createDataFrame([(1, "old")], schema))
+    # a NULL key, and a new key that is repeated
+    batch = spark.createDataFrame([(None, "n"), (7, "a"), (7, "b")], schema)
+    sink(batch, 0)  # the version is finished, and the stream stops before it notes the batch
+    sink(batch, 0)
+    assert rows_of(sink.read(spark)) == {(1, "old"): 1, (None, "n"): 1, (7, "a"): 1, (7, "b"): 1}
+    # a stop before the version is finished: the marker is there, the version is not
+    paths.touch(spark, f"{loc}/_commits/1", replica_store.next_version_path(spark, loc))
+    sink(spark.createDataFrame([(1, "new")], schema), 1)
+    assert rows_of(sink.read(spark))[(1, "new")] == 1
+
+
+def test_batches_alone_give_the_newest_row_of_each_key(spark):
+    from replisync.streaming.sink import VersionedSink, latest_rows
+    loc = work_dir(spark, "t-batches")
+    sink = VersionedSink(loc)
+    for n, rows in enumerate([[(1, "a"), (None, "b")], [(1, "c"), (2, "d")], [(None, "e")]]):
+        sink(spark.createDataFrame(rows, "id bigint, v string"), n)
+    assert rows_of(latest_rows(spark, loc, ["id"])) == {(1, "c"): 1, (2, "d"): 1, (None, "e"): 1}
