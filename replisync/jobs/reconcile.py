@@ -123,6 +123,18 @@ WHERE s.id IS NULL OR NOT EXISTS (SELECT 1 FROM replica_complaints t WHERE t.id
 """
 
 
+def replicate_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the complaints replica to its source: upsert on ``id``, and remove rows whose id the source no longer has."""
+    s, r = _pair(spark, data_dir)
+    return merge.merge_with_deletes(r, s, KEY, dataset="complaints")
+
+
+REPLICATE_WITH_DELETES_SQL = """
+SELECT s.* FROM complaints s LEFT JOIN (SELECT id, count(*) AS n FROM replica_complaints GROUP BY id) r ON s.id = r.id,
+       range(greatest(1, coalesce(r.n, 1)))
+"""
+
+
 def merge_duplicate_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source keys of claims_db that repeat and match a full copy of it."""
     src = read_table(spark, data_dir, "claims_db")

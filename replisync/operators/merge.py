@@ -144,3 +144,14 @@ def merge_action_counts(target: DataFrame, source: DataFrame, keys: list[str]) -
                                         zero.alias("null_key_target"), F.lit(1).alias("null_key_source"))
     return (flags_all.unionByName(nulls_t).unionByName(nulls_s)
             .agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names]))
+
+
+def merge_with_deletes(target: DataFrame, source: DataFrame, keys: list[str], *, dataset: str | None = None) -> DataFrame:
+    """:func:`merge_upsert` that also removes target rows whose key the source no longer holds.
+
+    Target rows with a NULL key match nothing in the source, so they go too; the
+    source's own NULL-key rows are inserted.  The result holds what the source
+    holds, with repeated target rows repeated as before.
+    """
+    held = source.select([col(k) for k in keys]).distinct()
+    return merge_upsert(target.join(held, keys, "left_semi").select([col(c) for c in target.columns]), source, keys, dataset=dataset)

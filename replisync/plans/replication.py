@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replisync.functions.naming import REPLICA_DIRS
-from replisync.operators.align import rename_columns
+from replisync.operators.align import align_to_schema, rename_columns
 from replisync.operators.keys import add_unique_key
 from replisync.operators.merge import merge_upsert
 from replisync.plans import storage
@@ -25,9 +25,9 @@ from replisync.session import work_dir
 from replisync.sinks.replica_store import ReplicaStore
 from replisync.sinks.writes import table_overwrite
 from replisync.sources import paths
-from replisync.sources.csv import csv_scan, csv_scan_as
+from replisync.sources.csv import csv_scan, typed
 from replisync.sources.jdbc import jdbc_append, jdbc_scan, jdbc_table_exists
-from replisync.sources.listing import LISTING_SCHEMA, list_files
+from replisync.sources.listing import list_files
 from replisync.sources.table import preview_table, table_file_count
 
 RUN_EVENT_SCHEMA = ("event_id bigint, request_id bigint, item_no int, source_type string, dataset string, "
@@ -46,7 +46,8 @@ class Sources:
     """Where the three kinds of source live.
 
     ``warehouse`` holds lake tables as ``<warehouse>/<table>/``; ``landing``
-    holds CSV uploads; ``jdbc_url`` and ``jdbc_properties`` reach the database.
+    holds CSV uploads, whose ``text_columns`` stay text; ``jdbc_url`` and
+    ``jdbc_properties`` reach the database.
     """
     warehouse: str | None = None
     landing: str | None = None
@@ -55,6 +56,7 @@ class Sources:
     jdbc_partitions: int = 8
     table_format: str = "parquet"
     csv_options: dict[str, str] = field(default_factory=dict)
+    text_columns: tuple[str, ...] = ()
 
 
 @dataclass
@@ -68,15 +70,6 @@ class ItemResult:
     message: str | None = None
 
 
-def lake_tables(spark: SparkSession, sources: Sources) -> dict[str, str]:
-    """All lake tables found in the warehouse, by name (a recursive listing)."""
-    if not sources.warehouse:
-        return {}
-    root = paths.qualify(spark, sources.warehouse).rstrip("/") + "/"
-    found = storage.discover_tables(list_files(spark, sources.warehouse), root).select("name", "path")
-    return {r["name"]: r["path"] for r in found.collect()}
-
-
 def lake_table_path(spark: SparkSession, sources: Sources, name: str) -> str | None:
     """The folder of lake table ``name`` if it holds a data file.
 
@@ -91,21 +84,16 @@ def lake_table_path(spark: SparkSession, sources: Sources, name: str) -> str | N
     return paths.qualify(spark, folder) + "/"
 
 
-def landing_files(spark: SparkSession, sources: Sources) -> dict[str, list[str]]:
-    """Landing CSV datasets by the name the job gives them; a name with several
-    files is ambiguous and refused when requested.  Only the landing folder
-    itself is listed (its subfolders are not searched)."""
+def landing_file(spark: SparkSession, sources: Sources, name: str) -> str | None:
+    """The CSV file directly in the landing folder that the job names ``name``; two such files are an error."""
     if not sources.landing:
-        return {}
+        return None
     root = paths.qualify(spark, sources.landing).rstrip("/") + "/"
-    entries = [(e.path + ("/" if e.is_dir else ""), e.name, e.size, None)
-               for e in paths.list_dir(spark, sources.landing)]
-    listing = spark.createDataFrame(entries, LISTING_SCHEMA)
-    found = storage.landing_candidates(listing, root).select("name", "path")
-    out: dict[str, list[str]] = {}
-    for r in found.collect():
-        out.setdefault(r["name"], []).append(r["path"])
-    return out
+    found = storage.landing_candidates(list_files(spark, sources.landing), root).where(F.col("name") == name)
+    files = sorted(r["path"] for r in found.select("path").limit(2).collect())
+    if len(files) > 1:
+        raise ValueError(f"landing dataset {name!r} is ambiguous: {files}")
+    return files[0] if files else None
 
 
 class Replicator:
@@ -122,8 +110,7 @@ class Replicator:
         self.store = store
         self.definitions = definitions
         self.run_log = run_log
-        self._lake = None
-        self._landing = None
+        self.snapshots: dict[tuple[str, str], DataFrame] = {}
         self._last_event = 0
 
     def _log(self, request_id: int | None, item_no: int, kind: str | None, name: str | None, action: str,
@@ -144,30 +131,33 @@ class Replicator:
         return "merge" if name and self.store.exists(REPLICA_DIRS[kind], name) else "full_load"
 
     # -- source lookup -------------------------------------------------
-    def lake_path(self, name: str) -> str | None:
-        if self._lake is None:
-            self._lake = {}
-        if name not in self._lake:
-            self._lake[name] = lake_table_path(self.spark, self.sources, name)
-        return self._lake[name]
-
-    def landing_path(self, name: str) -> str | None:
-        if self._landing is None:
-            self._landing = landing_files(self.spark, self.sources)
-        found = self._landing.get(name, [])
-        if len(found) > 1:
-            raise ValueError(f"landing dataset {name!r} is ambiguous: {sorted(found)}")
-        return found[0] if found else None
+    def read_source(self, kind: str, name: str) -> DataFrame | None:
+        """The source as it is now, or None if there is none.
+
+        A CSV (all columns as text) or database table is read once, into a
+        spread copy in the shared work folder; every later step uses that copy.
+        """
+        if kind == "dbfs_delta":
+            path = lake_table_path(self.spark, self.sources, name)
+            return path and self.spark.read.format(self.sources.table_format).load(path)
+        if kind == "csv":
+            path = landing_file(self.spark, self.sources, name)
+            source = path and csv_scan(self.spark, path, infer=False, **self.sources.csv_options)
+        else:
+            url, props = self.sources.jdbc_url, self.sources.jdbc_properties
+            source = self.jdbc_source(name) if url and jdbc_table_exists(self.spark, url, name, props) else None
+        if source is None:
+            return None
+        copy = work_dir(self.spark, "source")
+        source.repartition(self.spark.sparkContext.defaultParallelism).write.parquet(copy)
+        return self.spark.read.parquet(copy)
 
     def jdbc_source(self, name: str) -> DataFrame:
         """A database table, read in parallel slices over its numeric key when
         the definition names one (one connection per slice)."""
         url, props = self.sources.jdbc_url, self.sources.jdbc_properties
         schema = jdbc_scan(self.spark, url, name, props).schema
-        try:
-            keys = self._keys("sql_server", name)
-        except MissingDefinitionError:
-            keys = []
+        keys = self._keys_if_any("sql_server", name)
         numeric = {f.name for f in schema.fields if f.dataType.typeName() in ("long", "integer", "short")}
         if keys and keys[0] in numeric and self.sources.jdbc_partitions > 1:
             return jdbc_scan(self.spark, url, name, props, keys[0], self.sources.jdbc_partitions)
@@ -180,51 +170,35 @@ class Replicator:
             raise MissingDefinitionError(f"no definition with a key for {kind} dataset {name!r}")
         return keys
 
+    def _keys_if_any(self, kind: str, name: str) -> list[str]:
+        try:
+            return self._keys(kind, name)
+        except MissingDefinitionError:
+            return []
+
     # -- one item ------------------------------------------------------
     def replicate(self, kind: str | None, name: str | None, item_no: int = 0) -> ItemResult:
         """Full load or merge one source; see the module documentation."""
         if kind not in REPLICA_DIRS:
             return ItemResult(item_no, kind, name, "unsupported", "skipped")
-        folder = REPLICA_DIRS[kind]
-        if not name:
+        source = self.read_source(kind, name) if name else None
+        if source is None:
             return ItemResult(item_no, kind, name, "source_missing", "skipped")
-        if kind == "dbfs_delta":
-            path = self.lake_path(name)
-            if path is None:
-                return ItemResult(item_no, kind, name, "source_missing", "skipped")
-            source = self.spark.read.format(self.sources.table_format).load(path)
-        elif kind == "csv":
-            path = self.landing_path(name)
-            if path is None:
-                return ItemResult(item_no, kind, name, "source_missing", "skipped")
-            source = None
-        else:
-            if not self.sources.jdbc_url or not jdbc_table_exists(
-                    self.spark, self.sources.jdbc_url, name, self.sources.jdbc_properties):
-                return ItemResult(item_no, kind, name, "source_missing", "skipped")
-            source = self.jdbc_source(name)
-
+        folder = REPLICA_DIRS[kind]
         if not self.store.exists(folder, name):
             if kind == "csv":
-                source = csv_scan(self.spark, path, **self.sources.csv_options)
-            try:
-                load_keys = self._keys(kind, name)
-            except MissingDefinitionError:
-                load_keys = None
-            res = self.store.write(source, folder, name, keys=load_keys)
+                source = typed(source, [*self.sources.text_columns, *self._keys_if_any(kind, name)])
+            self.snapshots[kind, name] = source
+            res = self.store.write(source, folder, name)
             return ItemResult(item_no, kind, name, "full_load", "succeeded", res.rows)
 
         keys = self._keys(kind, name)
         target = self.store.read(folder, name)
         if kind == "csv":
-            source = csv_scan_as(self.spark, path, target.schema, **self.sources.csv_options)
-        elif kind == "sql_server":
-            # one consistent snapshot for the guard and both merge legs
-            staged = work_dir(self.spark, "jdbc-stage")
-            source.write.format("parquet").save(staged)
-            source = self.spark.read.parquet(staged)
+            source = align_to_schema(source, target.schema)
+        self.snapshots[kind, name] = source
         merged = merge_upsert(target, source, keys, dataset=f"{kind} {name}")
-        res = self.store.write(merged, folder, name, keys=keys)
+        res = self.store.write(merged, folder, name)
         return ItemResult(item_no, kind, name, "merge", "succeeded", res.rows)
 
     def replicate_items(self, items: list[tuple[int, str | None, str | None]],
@@ -252,10 +226,10 @@ class Replicator:
 _SECRET = re.compile(r"(?i)(password|pwd|secret|token)\s*[=:]\s*[^;&\s,]+")
 
 
-def failure_message(exc: BaseException, limit: int = 500) -> str:
-    """First line of an error, with anything that looks like a credential masked."""
-    lines = str(exc).strip().splitlines() or [type(exc).__name__]
-    return _SECRET.sub(lambda m: f"{m.group(1)}=***", lines[0])[:limit]
+def failure_message(exc: BaseException) -> str:
+    """An error's whole text, with anything that looks like a credential masked."""
+    text = str(exc).strip() or type(exc).__name__
+    return _SECRET.sub(lambda m: f"{m.group(1)}=***", text)
 
 
 def report(spark: SparkSession, results: list[ItemResult]) -> DataFrame:

@@ -7,7 +7,7 @@ processed as a table however long it grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replisync.functions.columns import strip_ws
@@ -92,3 +92,10 @@ def top_requested_datasets(items: DataFrame, n: int = 10) -> DataFrame:
     # ranks n rows at most
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "source_type", "name", "items")
+
+
+def json_definitions(spark: SparkSession, path: str) -> DataFrame:
+    """Definitions kept as JSON files, one object with ``table_name`` and ``primary_key`` in each ``<dataset>.json``."""
+    schema = "table_name string, primary_key string"
+    return (spark.read.schema(schema).json(path, multiLine=True)
+            .select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("def_file"), "table_name", "primary_key"))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from replisync.functions.columns import col
 from replisync.sources import paths
 
 
@@ -28,7 +28,7 @@ def preview_table(spark: SparkSession, name: str, n: int = 10,
     """
     df = spark.table(name)
     if order_by:
-        df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+        df = df.orderBy(*[col(c).asc_nulls_last() for c in order_by])
     return df.limit(n)
 
 

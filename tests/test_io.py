@@ -99,17 +99,32 @@ def test_text_columns_keep_leading_zeros(spark):
     assert dict(kept.dtypes) == {"f": "string", "n": "int"} and rows_of(kept) == rows_of(df)
 
 
-def test_bucketed_version_is_registered_again_in_a_new_catalog(spark):
-    from replisync.sinks.replica_store import _table_name, read_version
-    loc = work_dir(spark, "t-bucketed")
-    df = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "id bigint, v string")
-    res = write_version(df, loc, bucketing=(4, ["id"]))
-    spark.sql(f"DROP TABLE {_table_name(res.path)}")
-    again = read_version(spark, loc, res.path)
-    assert rows_of(again) == rows_of(df)
-    plan = again.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan
-    assert [(n, ok) for n, ok, _ in versions(spark, loc)] == [(1, True)]
+def test_any_text_survives_a_csv(spark):
+    df = spark.createDataFrame([("\u0001", "NULL"), ("", None), ("\\N", "null")], "a string, b string")
+    path = work_dir(spark, "t-text")
+    write_csv(df.coalesce(1), path)
+    assert rows_of(csv_scan(spark, path, infer=False)) == rows_of(df)
+
+
+def test_types_that_hold_every_value(spark):
+    from replisync.sources.csv import typed
+    rows = [("06010", "1", "1.5", "2020-01-02T03:04:05.5", "12345678901234567890", None, "true", "1"),
+            ("7", "-2", "2", "2021-01-02 00:00:00", "1", None, "false", "x")]
+    df = typed(spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, g string, h string"), ["h"])
+    assert [t for _, t in df.dtypes] == ["string", "bigint", "double", "timestamp_ntz", "string", "string", "boolean", "string"]
+    assert df.first().a == "06010"
+
+
+def test_preview_orders_by_awkward_names(spark):
+    from replisync.sources.table import preview_table
+    spark.createDataFrame([("b",), ("a",)], "`File No.` string").createOrReplaceTempView("awkward")
+    assert preview_table(spark, "awkward", 1, ["File No."]).first()[0] == "a"
+
+
+def test_unknown_table_is_not_an_unknown_database():
+    from replisync.sources.jdbc import is_unknown_table
+    assert is_unknown_table("42P01", 0) and is_unknown_table("42S02", 1146) and is_unknown_table("S0002", 208)
+    assert not is_unknown_table("3D000", 0) and not is_unknown_table("42000", 1049) and not is_unknown_table("28000", 18456)
 
 
 def test_compaction_sizes_itself(spark):

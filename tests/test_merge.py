@@ -101,7 +101,16 @@ def test_unconvertible_value_fails(spark):
     bad = spark.createDataFrame([("1", "three")], "id string, x string")
     with pytest.raises(Exception, match="cannot convert column x"):
         align_to_schema(bad, target.schema).collect()
-    assert rows_of(align_to_schema(bad, target.schema, lenient=True)) == Counter([(1, None)])
+    zeros = spark.createDataFrame([("01", "1")], "id string, x string")
+    with pytest.raises(Exception, match="cannot convert column id"):
+        align_to_schema(zeros, target.schema).collect()
+
+
+def test_merge_with_deletes(spark):
+    from replisync.operators.merge import merge_with_deletes
+    target = spark.createDataFrame([(1, "same"), (2, "old"), (3, "gone"), (None, "lost")], SCHEMA)
+    source = spark.createDataFrame([(1, "same"), (2, "new"), (4, "added"), (None, "n")], SCHEMA)
+    assert rows_of(merge_with_deletes(target, source, ["id"])) == rows_of(source)
 
 
 def test_awkward_column_names(spark):

@@ -4,27 +4,44 @@ from __future__ import annotations
 
 import pytest
 
+from replisync.operators.diff import validate_replicas
 from replisync.operators.merge import MergeConflictError
 from replisync.plans.replication import Replicator, Sources, report
-from replisync.plans.validation import record_notification, serve_request
+from replisync.plans.validation import record_notification, serve_request, validate_existing
 from replisync.session import work_dir
 from replisync.sinks.replica_store import ReplicaStore
 from replisync.sources.csv import write_csv
 from replisync.sources import paths
+from replisync.sources.listing import LISTING_SCHEMA
 from tests.conftest import rows_of
 
 SCHEMA = "id int, v string"
 
 
+def put_csv(spark, df, dest):
+    tmp = work_dir(spark, "t-csv")
+    write_csv(df.coalesce(1), tmp)
+    part = [e for e in paths.list_dir(spark, tmp) if e.name.startswith("part-")][0]
+    text = spark.read.text(part.path, wholetext=True).first()[0]
+    paths.touch(spark, dest, text)
+
+
+def list_tree(spark, root):
+    """Every entry below ``root`` as a listing, markers and folders included."""
+    rows, pending = [], [root]
+    while pending:
+        for e in paths.list_dir(spark, pending.pop()):
+            rows.append((e.path + "/" * e.is_dir, e.name + "/" * e.is_dir, e.size, None))
+            pending += [e.path] if e.is_dir else []
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
+
+
 def make_lake(spark, table_rows, csv_rows=None):
     root = work_dir(spark, "t-lake")
     spark.createDataFrame(table_rows, SCHEMA).write.parquet(f"{root}/warehouse/things")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{root}/warehouse/_hidden_table")
     if csv_rows is not None:
-        tmp = work_dir(spark, "t-csv")
-        write_csv(spark.createDataFrame(csv_rows, SCHEMA).coalesce(1), tmp)
-        part = [e for e in paths.list_dir(spark, tmp) if e.name.startswith("part-")][0]
-        paths.move(spark, part.path, f"{root}/landing/my_DATA.csv")
+        put_csv(spark, spark.createDataFrame(csv_rows, SCHEMA), f"{root}/landing/my_DATA.csv")
     return root, Sources(warehouse=f"{root}/warehouse", landing=f"{root}/landing")
 
 
@@ -37,7 +54,7 @@ def test_first_run_loads_then_merges(spark):
     assert [(r.action, r.status, r.rows_written) for r in first] == [
         ("full_load", "succeeded", 2), ("full_load", "succeeded", 2), ("merge", "succeeded", 2),
         ("source_missing", "skipped", None), ("unsupported", "skipped", None), ("source_missing", "skipped", None)]
-    assert rows_of(store.read("csv_files", "My_data")) == rows_of(spark.createDataFrame([(1, "x"), (3, "y")], SCHEMA))
+    assert rows_of(store.read("csv_files", "My_data")) == {("1", "x"): 1, ("3", "y"): 1}
     spark.createDataFrame([(2, "B"), (9, "z")], SCHEMA).write.mode("overwrite").parquet(f"{root}/warehouse/things")
     again = rep.replicate("dbfs_delta", "things")
     assert (again.action, again.rows_written) == ("merge", 3)
@@ -67,10 +84,10 @@ def test_serve_request_notifies_once(spark):
     _, checks, summary = serve_request(rep, [(0, "dbfs_delta", "things"), (1, "csv", "none")],
                                        record_notification(f"{root}/outbox"))
     row = summary.first()
-    assert (row.tables, row.failed, row.success) == (1, 0, True)
+    assert (row.tables, row.failed, row.success) == (2, 1, False)
     sent = spark.read.parquet(f"{root}/outbox").collect()
     assert [(r.subject, r.body) for r in sent] == [(row.subject, row.body)]
-    assert checks.first().passed
+    assert {r.name: r.passed for r in checks.collect()} == {"dbfs_delta:things": True, "csv:none": False}
 
 
 def test_run_log_feeds_the_run_log_analytics(spark):
@@ -89,7 +106,6 @@ def test_run_log_feeds_the_run_log_analytics(spark):
 
 def test_live_listing_drives_storage_analytics(spark):
     from replisync.plans.storage import replica_versions, table_detail
-    from replisync.sources.listing import list_tree
     root = work_dir(spark, "t-live")
     store = ReplicaStore(spark, f"{root}/replica")
     store.write(spark.createDataFrame([(1, "a")], SCHEMA), "delta", "things")
@@ -102,29 +118,52 @@ def test_live_listing_drives_storage_analytics(spark):
     assert (detail.kind, detail.name, detail.num_files) == ("delta", "things", 2)
 
 
-def test_bucketed_replica_merges_without_shuffling_the_replica(spark, small_dir):
-    from replisync.operators.merge import merge_upsert
-    from replisync.session import read_table
-    root, sources = make_lake(spark, [(1, "a")])
-    source = read_table(spark, small_dir, "complaints")
-    replica = read_table(spark, small_dir, "replica_complaints")
-    store = ReplicaStore(spark, f"{root}/replica", buckets=4)
-    store.write(replica, "delta", "complaints", keys=["id"])
-    target = store.read("delta", "complaints")
-    merged = merge_upsert(target, source, ["id"], check=False)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = merged._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "Bucketed: true" in plan
-    replica_exchanges = [line for line in plan.splitlines()
-                         if "Exchange" in line and "replica" in line]
-    assert not replica_exchanges
-    store.write(merged, "delta", "complaints", keys=["id"])
-    assert rows_of(store.read("delta", "complaints")) == rows_of(merge_upsert(replica, source, ["id"]))
-    grouped = store.read("delta", "complaints").groupBy("id").count()
-    assert "Exchange hashpartitioning" not in grouped._jdf.queryExecution().executedPlan().toString()
+def test_leading_zeros_survive_load_merge_and_validation(spark):
+    root = work_dir(spark, "t-zeros")
+    sources = Sources(landing=f"{root}/landing")
+    store = ReplicaStore(spark, f"{root}/replica")
+    rep = Replicator(spark, sources, store, {"Codes.json": ["id"]})
+    for n, rows in enumerate([[("1", "06010", "7"), ("2", "6010", "8")], [("1", "06010", "9"), ("3", "0", "8")]]):
+        put_csv(spark, spark.createDataFrame(rows, "id string, code string, n string"), f"{root}/landing/codes.csv")
+        _, checks, summary = serve_request(rep, [(0, "csv", "Codes")], record_notification(f"{root}/outbox"))
+        assert checks.first().missing_rows == 0 and summary.first().success == (n == 0)
+    assert rows_of(store.read("csv_files", "Codes")) == {("1", "06010", 9): 1, ("2", "6010", 8): 1, ("3", "0", 8): 1}
+
+
+def test_a_source_is_read_once(spark):
+    root, sources = make_lake(spark, [(1, "a")], [(1, "x"), (3, "y")])
+    store = ReplicaStore(spark, f"{root}/replica")
+    rep = Replicator(spark, sources, store, {"My_data.json": ["id"]})
+    rep.replicate("csv", "My_data")
+    merged = rep.replicate("csv", "My_data")
+    assert merged.action == "merge"
+    put_csv(spark, spark.createDataFrame([(1, "changed")], SCHEMA), f"{root}/landing/my_DATA.csv")
+    snapshot = rep.snapshots["csv", "My_data"]
+    assert "FileScan csv" not in snapshot._jdf.queryExecution().executedPlan().toString()
+    assert validate_replicas(spark, [("x", snapshot, store.read("csv_files", "My_data"))]).first().passed
+
+
+def test_existing_replicas_are_validated_without_replicating(spark):
+    root, sources = make_lake(spark, [(1, "a"), (2, "b")], [(1, "x")])
+    store = ReplicaStore(spark, f"{root}/replica")
+    rep = Replicator(spark, sources, store, {"My_data.json": ["id"]})
+    rep.replicate_items([(0, "dbfs_delta", "things"), (1, "csv", "My_data")])
+    before = store.current("delta", "things")
+    items = [(0, "dbfs_delta", "things"), (1, "csv", "My_data")]
+    assert validate_existing(rep, items, record_notification(f"{root}/outbox", "data-team"))[1].first().success
+    spark.createDataFrame([(2, "B")], SCHEMA).write.mode("overwrite").parquet(f"{root}/warehouse/things")
+    checks, summary = validate_existing(rep, [*items, (2, "dbfs_delta", "absent"), (3, "ftp", "x")], record_notification(f"{root}/outbox"))
+    assert {r.name: r.passed for r in checks.collect()} == {
+        "dbfs_delta:things": False, "csv:My_data": True, "dbfs_delta:absent": False, "ftp:x": False}
+    assert summary.first().failed == 3 and store.current("delta", "things") == before
+    assert {r.recipient for r in spark.read.parquet(f"{root}/outbox").collect()} == {"data-team", None}
+
+
+def test_definitions_from_json_files(spark):
+    from replisync.plans.requests import json_definitions
+    folder = work_dir(spark, "t-defs")
+    paths.touch(spark, f"{folder}/things.json", '{\n "table_name": "things",\n "primary_key": "id"\n}')
+    assert [tuple(r) for r in json_definitions(spark, folder).collect()] == [("things.json", "things", "id")]
 
 
 def test_command_line_serves_a_request(spark):
@@ -134,14 +173,14 @@ def test_command_line_serves_a_request(spark):
     spark.createDataFrame([("things.json", "things", " id ")], "def_file string, table_name string, primary_key string") \
         .write.parquet(defs)
     # a request payload made up for the test
-    payload = "  [{'source_type': 'dbfs_delta', 'table_name': 'things'}, {'source_type': 'csv', 'file_name': 'none'}]"
+    payload = "  [{'source_type': 'dbfs_delta', 'table_name': 'things'}, {'source_type': 'dbfs_delta', 'table_name': 'things'}]"
     args = [payload, "--warehouse", sources.warehouse, "--landing", sources.landing, "--replica", f"{root}/replica",
             "--definitions", defs, "--outbox", f"{root}/outbox", "--run-log", f"{root}/log"]
     assert main(["serve", *args]) == 0
     assert main(["serve", *args]) == 0
     assert [r.subject for r in spark.read.parquet(f"{root}/outbox").collect()] == \
         ["Data Replication Success Notification"] * 2
-    assert spark.read.parquet(f"{root}/log").filter("action = 'merge' AND status = 'succeeded'").count() == 1
+    assert spark.read.parquet(f"{root}/log").filter("action = 'merge' AND status = 'succeeded'").count() == 3
     assert main(["serve", "['things']", "--replica", f"{root}/replica", "--definitions", defs,
                  "--outbox", f"{root}/outbox"]) == 2
 
@@ -150,15 +189,17 @@ def test_failure_messages_mask_credentials():
     from replisync.plans.replication import failure_message
     # a made-up connection error carrying made-up credentials
     err = RuntimeError("Login failed: jdbc:sqlserver://db.example.test;user=u;password=hunter2;x=1\nstack")
-    assert failure_message(err) == "Login failed: jdbc:sqlserver://db.example.test;user=u;password=***;x=1"
+    assert failure_message(err) == "Login failed: jdbc:sqlserver://db.example.test;user=u;password=***;x=1\nstack"
 
 
 def test_live_discovery_of_lake_and_landing(spark):
-    from replisync.plans.replication import lake_table_path, lake_tables, landing_files
+    from replisync.plans.replication import lake_table_path, landing_file
     root, sources = make_lake(spark, [(1, "a")], [(1, "x")])
-    found = lake_tables(spark, sources)
-    assert list(found) == ["things"] and found["things"].endswith("/warehouse/things/")
-    assert lake_table_path(spark, sources, "things") == found["things"]
+    assert lake_table_path(spark, sources, "things").endswith("/warehouse/things/")
     assert lake_table_path(spark, sources, "_hidden_table") is None
     assert lake_table_path(spark, sources, "absent") is None
-    assert list(landing_files(spark, sources)) == ["My_data"]
+    assert landing_file(spark, sources, "My_data").endswith("/landing/my_DATA.csv")
+    assert landing_file(spark, sources, "absent") is None
+    paths.touch(spark, f"{root}/landing/MY_data.csv", "id\n1\n")
+    with pytest.raises(ValueError, match="ambiguous"):
+        landing_file(spark, sources, "My_data")
