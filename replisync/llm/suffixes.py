@@ -187,14 +187,11 @@ def _send_runs(buckets: int):
         for found in _gathered(batches, read):
             doc, key, start, size, gram, whole = (np.concatenate([f[k] for f in found]) for k in range(6))
             strings = pa.concat_arrays([f[6] for f in found])
-            _, at = np.unique(whole, return_inverse=True)
-            holder = np.full(at.max(initial=-1) + 1, np.iinfo(np.int64).max)
-            np.minimum.at(holder, at, doc)
-            later = doc > holder[at]
+            later = _later(whole, doc)
             out = [_settled(key=key[later], start=start[later], end=(start + size)[later])]
             some = np.flatnonzero(~later)
             out += _sent((gram[some] % np.uint64(buckets)).astype(np.int64), {
-                "doc": doc[some], "key": key[some], "start": start[some], "bytes": strings.take(pa.array(some))})
+                "doc": doc[some], "key": key[some], "start": start[some], "gram": (gram[some] >> np.uint64(32)).astype(np.uint32), "bytes": strings.take(pa.array(some))})
             yield _messages(out)
 
     return send
@@ -225,25 +222,42 @@ def _refined(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places, bucket[places]
 
 
+def _later(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which members come after the first document of their group."""
+    _, at = np.unique(group, return_inverse=True)
+    first = np.full(at.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, at, doc)
+    return doc > first[at]
+
+
 def _find_runs(group: pa.Table) -> pa.Table:
     """Byte ranges covered by strings that also begin in an earlier document."""
     found = _opened(group.column("payload"))
     if group.column("bucket")[0].as_py() < 0:
         return found
+    # a run that an earlier document holds as a whole is covered; one whose q-gram no other run has is new
+    texts = Texts.of(found.column("bytes").combine_chunks())
+    whole = hashed(texts.sums(_SAME), texts.starts[:-1], texts.starts[1:])
+    known = _later(whole, found.column("doc").to_numpy())
+    open_ = np.flatnonzero(~known)
+    open_ = open_[_shared(found.column("gram").to_numpy()[open_], whole[open_].view(np.int64))]
+    covered = found.filter(pa.array(known))
+    start = covered.column("start").to_numpy()
+    size = np.diff(texts.starts)[known]
+    done = pa.table({"key": covered.column("key"), "start": start, "end": start + size})
+
+    found = found.take(pa.array(open_)).combine_chunks()
     doc, key, start = (found.column(c).to_numpy() for c in ("doc", "key", "start"))
     texts = Texts.of(found.column("bytes").combine_chunks())
-    size = np.diff(texts.starts)
-    places, bucket = _refined(texts.data, np.repeat(texts.starts[1:], size))
+    places, bucket = _refined(texts.data, np.repeat(texts.starts[1:], np.diff(texts.starts)))
     member = np.searchsorted(texts.starts, places, "right") - 1
-    first = np.full(bucket.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, bucket, doc[member])
-    later = first[bucket] < doc[member]
+    later = _later(bucket, doc[member])
     places, member = places[later], member[later]
     begins = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (np.diff(member, prepend=-1) != 0))
     stops = np.append(begins[1:], len(places))[:len(begins)] - 1
     row = member[begins]
     offset = start[row] - texts.starts[row]
-    return pa.table({"key": key[row], "start": places[begins] + offset, "end": places[stops] + offset + LENGTH})
+    return pa.concat_tables([done, pa.table({"key": key[row], "start": places[begins] + offset, "end": places[stops] + offset + LENGTH})])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
