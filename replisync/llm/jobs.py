@@ -94,7 +94,7 @@ def in_fold(doc_id: str = "doc_id") -> Column:
 def toxicity_network(spark: SparkSession, data_dir: str) -> Network:
     """A network trained on the labelled documents outside the held-out fold."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label")).where("label is not null").where(~in_fold())
-    return fit(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit(read_table(spark, data_dir, "documents"), labels)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

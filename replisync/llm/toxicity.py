@@ -200,7 +200,7 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, passes: int | None
     fitted = batches[kept_back:] or batches
     for turn in range(passes):
         for reading, label in (fitted[i] for i in random.permutation(len(fitted))):
-            if turn < passes // 2:
+            if turn < passes / 10:
                 some = random.permutation(len(reading.row))[:8 * size]
             else:
                 _, top = network.worst(reading, len(label))
@@ -227,18 +227,23 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, passes: int | None
     return network
 
 
-def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Network:
-    """Train on ``text`` and ``label`` (0 or 1) of at most ``rows`` rows, drawn by a hash of the text."""
-    known = labelled.where("label in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    counts = dict(known.groupBy("label").count().collect())
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network:
+    """Train on the ``text`` of at most ``rows`` documents with a ``label`` of 0 or 1, drawn by a hash of ``doc_id``.
+
+    With one label only, every text gets that label.
+    """
+    known = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
-        return Network(base=float(counts.get(1, 0) > 0), slope=0.0, level=8.0 if counts.get(1) else -8.0)
-    chances = [min(1.0, max(rows / 2, rows - counts[1 - k]) / counts[k]) for k in (0, 1)]
-    draw = F.pmod(F.xxhash64(F.lit("draw"), "text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(draw < F.when(F.col("label") == 1, chances[1]).otherwise(chances[0])).toArrow()
-    order = np.random.default_rng(3).permutation(sample.num_rows)
-    sample = sample.take(pa.array(order)).combine_chunks()
-    return train(sample.column("text").chunk(0), sample.column("label").to_numpy(), counts[1] / sum(counts.values()))
+        return Network(base=float(1 in counts), slope=0.0, level=8.0 if 1 in counts else -8.0)
+    wanted = {k: min(counts[k], max(rows // 2, rows - counts[1 - k])) for k in (0, 1)}
+    drawn = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in wanted.items()]
+    sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks())
+    labels_drawn = sample.column("label").to_numpy()
+    if len(set(labels_drawn)) < 2:
+        return Network(base=0.0, slope=0.0, level=-8.0)
+    return train(sample.column("text").chunk(0), labels_drawn, counts[1] / sum(counts.values()))
 
 
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:

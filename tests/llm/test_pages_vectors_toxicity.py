@@ -70,12 +70,12 @@ def labelled(n: int) -> list[tuple[int, str, int]]:
 def test_toxicity_on_texts_held_out(spark):
     rows = labelled(1500)
     table = spark.createDataFrame(rows, "doc_id int, text string, label int")
-    network = fit(table.where("doc_id >= 300"))
+    network = fit(table, table.where("doc_id >= 300"))
     odd = spark.createDataFrame([(-1, None, None), (-2, "", None), (-3, "!?", None)], table.schema)
     scored = {r.doc_id: r.score for r in score_toxicity(table.where("doc_id < 300").unionByName(odd), network).collect()}
     assert sum((scored[i] >= 0.5) == bool(label) for i, _, label in rows[:300]) >= 270
     assert all(0 <= s <= 1 for s in scored.values()) and len({scored[i] for i in (-1, -2, -3)}) == 1
-    assert fit(table.where("false")).score(pa.array(["x"]))[0] < 0.5
+    assert fit(table, table.where("false")).score(pa.array(["x"]))[0] < 0.5
 
 
 def test_gradients():
