@@ -41,10 +41,10 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     later = windows.join(firsts, ["h1", "h2"]).where("key <> first_key or at <> first_at")
     covered = later.groupBy("key").agg(F.collect_set("at").alias("starts")).withColumnRenamed("key", "hit_key")
 
-    rows = packed(docs, key=key, lines=lines)
+    rows = packed(docs, key=key)
     removed = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (window - 1)))))
     every = F.sequence(F.lit(1), F.size("lines"))
-    joined = (rows.join(covered, F.col("key") == F.col("hit_key"), "left")
+    joined = (rows.join(covered, F.col("key") == F.col("hit_key"), "left").withColumn("lines", F.split("row.text", "\n", -1))
               .withColumn("kept", F.when(F.col("starts").isNotNull(), F.array_except(every, removed))))
     remaining = F.array_join(F.transform("kept", lambda at: F.element_at("lines", at)), "\n")
     n_lines = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines"))
