@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at a time; the working arrays take about 100 times as much.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 4096
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
