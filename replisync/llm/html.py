@@ -32,18 +32,30 @@ TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption captio
 CONTAINERS = set("html body div article main section ul ol dl table thead tbody tfoot tr figure details center".split())
 #: Elements that never belong to an article.
 LEFT_OUT = set("head nav header footer aside form button select dialog menu".split())
-#: The same by a word of their class, id or role.
+#: Words of a class, id or role that say the same.  Layouts also put them, or a form, around the whole article.
 LEFT_OUT_WORDS = set("ad ads advert advertisement sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe"
                      " nav navbar navigation menu breadcrumb breadcrumbs sidebar widget footer masthead related share social"
                      " comment comments disqus respond login search complementary contentinfo".split())
+#: How many times as much running text counts beside a page's headline.
+HEADLINE = 4
 
 
 class Block(NamedTuple):
-    """A block of text, the path of its container, and how many of its characters are links."""
+    """A block of text with its tag ("": loose text), the path of its container, and how many of its characters are links.
+
+    ``doubts``: the elements around it, by number, that look left out but may hold the article.
+    """
 
     path: str
     text: str
     linked: int
+    tag: str
+    doubts: tuple[int, ...]
+
+    @property
+    def running(self) -> int:
+        """Characters of running text: links count against it."""
+        return max(0, len(self.text) - 2 * self.linked)
 
 
 def _value(attribute: re.Match) -> str:
@@ -64,20 +76,21 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted({re.sub(r"\d+", "#", name) for name in names.split()})])
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The text blocks of a page in order, without menus, adverts and the like.  Unclosed and stray tags are tolerated."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, left out
+def _all_blocks(html: str) -> Iterator[Block]:
+    """The text blocks of a page in order, doubtful ones included.  Unclosed and stray tags are tolerated."""
+    stack: list[tuple[str, str, tuple[int, ...] | None]] = []  # tag, path, doubts (None: left out)
     parts: list[str] = []
     linked = links = at = 0
 
     def flushed() -> Iterator[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield Block(next((path for tag, path, _ in reversed(stack) if path), ""), text, linked)
+            inner = next((tag for tag, *_ in reversed(stack) if tag in TEXT_BLOCKS or tag in CONTAINERS), "")
+            yield Block(next((path for _, path, _ in reversed(stack) if path), ""), text, linked, inner if inner in TEXT_BLOCKS else "", stack[-1][2] or () if stack else ())
         parts.clear()
 
     for token in TOKEN.finditer(html):
-        if token.start() > at and not (stack and stack[-1][2]):
+        if token.start() > at and not (stack and stack[-1][2] is None):
             parts.append(html[at:token.start()])
             linked += (token.start() - at) * (links > 0)
         at = token.end()
@@ -97,25 +110,50 @@ def blocks(html: str) -> Iterator[Block]:
                 del stack[depth:]
                 links = sum(t == "a" for t, *_ in stack)
         else:
+            if stack and stack[-1][0] == "head":  # its end tag is optional, and no element that gets here belongs in it
+                stack.pop()
             if block:  # a new block ends the paragraph before it, with what was left open in it
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in CONTAINERS or stack[i][0] in LEFT_OUT), -1)
                 if any(t in TEXT_BLOCKS and (t == tag or t == "p") for t, *_ in stack[depth + 1:]):
                     del stack[depth + 1:]
                     links = 0
-            out = bool(stack and stack[-1][2]) or _left_out(tag, token[4])
+            doubts = stack[-1][2] if stack else ()
+            if doubts is not None and _left_out(tag, token[4]):
+                doubts = (*doubts, token.start()) if tag in CONTAINERS or tag == "form" else None
             above = next((path for _, path, _ in reversed(stack) if path), "")
-            stack.append((tag, f"{above}/{_step(tag, token[4])}" if tag in CONTAINERS else "", out))
+            stack.append((tag, f"{above}/{_step(tag, token[4])}" if tag in CONTAINERS else "", doubts))
             links += tag == "a"
-    if not (stack and stack[-1][2]):
+    if not (stack and stack[-1][2] is None):
         parts.append(html[at:])
     yield from flushed()
 
 
+def blocks(html: str) -> list[Block]:
+    """The text blocks of a page in order, without menus, adverts and the like.
+
+    A form, or an element named like a menu or sidebar, stays if it is around the
+    article: if the page has little running text without it.  Long comments
+    beside a short article do not pass for one, since the headline is not theirs.
+    """
+    found = list(_all_blocks(html))
+    running: Counter[tuple[int, ...]] = Counter()
+    for block in found:
+        running[block.doubts] += 0 if block.tag in ("h1", "h2", "h3") else block.running
+    for doubts in {b.doubts[:n] for b in found if b.tag == "h1" for n in range(min(1, len(b.doubts)), len(b.doubts) + 1)}:
+        running[doubts] *= HEADLINE
+    most, kept = max(running, key=lambda d: (running[d], d), default=()), set()
+    for element in most:
+        if running[most] <= HEADLINE * sum(n for doubts, n in running.items() if kept.issuperset(doubts)):
+            break
+        kept.add(element)
+    return [b for b in found if kept.issuperset(b.doubts)]
+
+
 def container_votes(found: list[Block]) -> dict[str, float]:
     """Share of the page's running text in each container.  The nearest container counts most, articles count double."""
     votes: Counter[str] = Counter()
     for block in found:
-        weight, path = max(0, len(block.text) - 2 * block.linked), block.path
+        weight, path = block.running, block.path
         while path and weight:
             votes[path] += weight * (2 if re.match(r"(article|main)\b", path.rpartition("/")[2]) else 1)
             path, weight = path.rpartition("/")[0], weight * 0.9
@@ -127,7 +165,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         votes: Counter[tuple[str, str]] = Counter()
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            for path, vote in container_votes(list(blocks(html or ""))).items():
+            for path, vote in container_votes(blocks(html or "")).items():
                 votes[host, path] += vote
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),
                                           pa.array(list(votes.values()), pa.float64())], ["host", "path", "vote"])
@@ -135,7 +173,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def main_text(html: str, path: str | None) -> str:
     """The blocks below ``path``, one per line; without such blocks, those below the page's own best container."""
-    found = list(blocks(html))
+    found = blocks(html)
 
     def below(top: str) -> list[str]:
         return [b.text for b in found if b.path == top or b.path.startswith(top + "/")]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from replisync.llm.components import connected_components
-from replisync.llm.html import extract_articles
+from replisync.llm.html import extract_articles, main_text
 from replisync.llm.toxicity import Network, fit, read, score_toxicity, train
 from replisync.llm.vectors import near_vectors
 
@@ -24,6 +25,22 @@ def test_articles(spark):
     assert extract_articles(pages).count() == 8 and extract_articles(pages.where("false")).count() == 0
 
 
+ARTICLE = "<h1>Title</h1><p>First paragraph of some length.</p><p>Second paragraph of some length.</p>"
+ARTICLE_TEXT = "Title\nFirst paragraph of some length.\nSecond paragraph of some length."
+
+
+@pytest.mark.parametrize("page", [
+    '<body><div class="content has-sidebar">{}<div class="sidebar"><p>Popular</p></div></div><div class="footer"><p>All rights</p></div></body>',
+    '<body><form id="aspnetForm"><div class="nav"><a href="/">Home</a></div><div class="with-nav"><div>{}</div></div></form></body>',
+    "<html><head><title>x</title><meta name=a><body><div>{}</div></body></html>",
+    '<body><div class="post">{}</div><div class="comments">' + "<p>A long comment that says little.</p>" * 9 + "</div></body>",
+    '<body><div class="post comments-open">{}<div class="comments">' + "<p>A long comment that says little.</p>" * 9 + "</div></div></body>",
+    '<body><div>{}<form><p>Your name and address</p></form><span class="ad">Buy</span></div></body>',
+], ids=["layout word", "form around the page", "open head", "long comments", "long comments inside", "small form"])
+def test_what_surrounds_an_article(page):
+    assert main_text(page.format(ARTICLE), None) == ARTICLE_TEXT
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("replisync.llm.vectors.TILE", 40)
     random = np.random.default_rng(1)
