@@ -3,7 +3,8 @@
 Every page scores its containers by the running text in them.  The scores of a
 host's pages add up by generalised path: the tags and classes from the top down,
 numbers left out.  The path with the most votes is where that host keeps its
-articles, and each page's text is taken from there.
+articles, and each page's text is taken from there, with the headline and lead
+beside it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that hold a block of text.
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th summary address".split())
 CONTAINERS = set("html body div article main section ul ol dl table thead tbody tfoot tr figure details center".split())
+#: A step of a path into a box, which can hold anything; figures, lists and tables are part of the text around them.
+BOX = re.compile(r"/(?:div|section|article|main|center|details)\b")
 #: Elements that never belong to an article.
 LEFT_OUT = set("head nav header footer aside form button select dialog menu".split())
 #: Words of a class, id or role that say the same.  Layouts also put them, or a form, around the whole article.
@@ -171,18 +174,41 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(list(votes.values()), pa.float64())], ["host", "path", "vote"])
 
 
-def main_text(html: str, path: str | None) -> str:
-    """The blocks below ``path``, one per line; without such blocks, those below the page's own best container."""
-    found = blocks(html)
+def _below(path: str, block: Block) -> bool:
+    return block.path == path or block.path.startswith(path + "/")
+
+
+def _whole_article(found: list[Block], path: str) -> list[Block]:
+    """The blocks below ``path``, and what its parents add to the article: headline, lead, lists, captions.
+
+    The text goes on to a parent as long as that adds nothing but such blocks.
+    While the headline is missing, they may be in boxes of their own, and a
+    parent with other text beside them still gives its headline and direct text.
+    """
+    kept = {i for i, b in enumerate(found) if _below(path, b)}
+    while kept and (parent := path.rpartition("/")[0]):
+        titled = any(found[i].tag == "h1" for i in kept)
+        if titled and re.match(r"article\b", path.rpartition("/")[2]):
+            break
+        beside = {i for i, b in enumerate(found) if i not in kept and _below(parent, b)}
+        fitting = {i for i in beside if found[i].tag and 2 * found[i].linked <= len(found[i].text)
+                   and not (titled and BOX.search(found[i].path, len(parent)))}
+        if fitting != beside:
+            if not titled and any(found[i].tag == "h1" for i in fitting):
+                kept |= {i for i in fitting if found[i].tag == "h1" or found[i].path == parent}
+            break
+        kept, path = kept | beside, parent
+    return [found[i] for i in sorted(kept)]
 
-    def below(top: str) -> list[str]:
-        return [b.text for b in found if b.path == top or b.path.startswith(top + "/")]
 
-    texts = below(path) if path else []
-    if not texts:
+def main_text(html: str, path: str | None) -> str:
+    """The article around the blocks below ``path``, one block per line; without such blocks, around the page's own best container."""
+    found = blocks(html)
+    article = _whole_article(found, path) if path else []
+    if not article:
         votes = container_votes(found)
-        texts = below(max(votes, key=lambda p: (votes[p], p))) if votes else [b.text for b in found]
-    return "\n".join(texts)
+        article = _whole_article(found, max(votes, key=lambda p: (votes[p], p))) if votes else found
+    return "\n".join(b.text for b in article)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,6 +41,19 @@ def test_what_surrounds_an_article(page):
     assert main_text(page.format(ARTICLE), None) == ARTICLE_TEXT
 
 
+@pytest.mark.parametrize("page", [
+    '<body><div class="logo">Site</div><div class="post"><h1>Title</h1><p>lead</p><div class="entry-content">{}</div></div><div>All rights</div></body>',
+    "<body><main><h1>Title</h1><p>lead</p><article>{}</article></main><div><p>About this site</p></div></body>",
+    '<body><div>Site</div><h1>Title</h1><p>lead</p><div class="text">{}</div><div><p>About this site</p></div></body>',
+    '<body><div class="post"><div class="top"><h1>Title</h1><p>lead</p></div><div class="text">{}</div></div><div><a href="/">Home</a></div></body>',
+], ids=["inner container", "headline above article", "page without a container of its own", "headline in a box"])
+def test_headline_and_lead_beside_the_text(spark, page):
+    body = [f"Paragraph {i} of the article, which is much longer than its lead." for i in range(12)]
+    html = page.format("".join(f"<p>{p}</p>" for p in body))
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", html) for i in range(2)], "page_id int, url string, html string")
+    assert {r.text for r in extract_articles(pages).collect()} == {"\n".join(["Title", "lead", *body])}
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("replisync.llm.vectors.TILE", 40)
     random = np.random.default_rng(1)
