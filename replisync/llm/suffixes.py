@@ -10,6 +10,10 @@ To spread the work, every string of ``LENGTH`` bytes belongs to the smallest
 q-gram in it, by hash.  Neighbouring strings mostly share it and travel as one
 run of bytes.  A first exchange sends only the q-grams, and returns which of
 them several documents hold; only runs of those are sent and refined.
+
+The runs at the edges of a passage hold the text next to it, so they differ from
+document to document.  Where a q-gram has very many runs, they are not brought
+together: hashes of their single strings find the first document of each.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from replisync.llm.flat import Texts, hashed, mixed, slices
-from replisync.llm.frames import packed, unpacked
+from replisync.llm.frames import packed, stored, unpacked
 
 LENGTH = 50
 GRAM = 16
@@ -32,10 +36,14 @@ GRAM = 16
 GATHERED_BYTES = 8 << 20
 #: Text per bucket of the first and of the second exchange.
 GRAM_BUCKET, RUN_BUCKET = 32 << 20, 2 << 20
+#: Runs of one q-gram that are refined together at most.
+GRAM_RUNS = 1 << 13
 
 RESULT = StructType([StructField("n_bytes", LongType()), StructField("spans", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))),
                      StructField("remaining", BinaryType())])
 
+STRINGS = ["hash", "doc", "key", "start", "end"]
+
 _SAME = np.arange(256, dtype=np.uint8)
 
 
@@ -130,9 +138,16 @@ def _messages(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["bucket", "payload"])
 
 
+def _gram_id(gram: np.ndarray, buckets: int) -> np.ndarray:
+    """What the first exchange knows of a q-gram: its bucket and 32 bits of its hash."""
+    return ((gram % np.uint64(buckets)).astype(np.int64) << 32) | (gram >> np.uint64(32)).astype(np.int64)
+
+
 def _send_grams(buckets: int):
     """Every run's q-gram, as number ``run`` of its document.  What is shared within the gathered text is settled at once.
 
+    One run then stands for all ``n`` of its q-gram there.
+
     32 bits of the hash are enough beside the bucket: a false match only lets a run go on to the second exchange.
     """
 
@@ -146,28 +161,38 @@ def _send_grams(buckets: int):
         for found in _gathered(batches, read):
             doc, key, run, gram = (np.concatenate([f[k] for f in found]) for k in range(4))
             known = _shared(gram, doc)
+            _, at, counts = np.unique(gram, return_inverse=True, return_counts=True)
+            n = np.where(known, counts[at], 1).astype(np.int32)
             out = [_settled(key=key[known], run=run[known])]
             some = np.flatnonzero(~known | _first(gram))
             out += _sent((gram[some] % np.uint64(buckets)).astype(np.int64), {
-                "doc": doc[some], "key": key[some], "run": run[some], "gram": (gram[some] >> np.uint64(32)).astype(np.uint32), "known": known[some]})
+                "doc": doc[some], "key": key[some], "run": run[some], "gram": (gram[some] >> np.uint64(32)).astype(np.uint32), "n": n[some]})
             yield _messages(out)
 
     return send
 
 
-def _find_grams(group: pa.Table) -> pa.Table:
-    """Runs whose q-gram several documents hold."""
-    found = _opened(group.column("payload"))
-    if group.column("bucket")[0].as_py() < 0:
-        return found
-    doc, gram, known = (found.column(c).to_numpy() for c in ("doc", "gram", "known"))
-    _, at = np.unique(gram, return_inverse=True)
-    some = _shared(gram, doc) | (np.bincount(at, known) > 0)[at]
-    return found.select(["key", "run"]).filter(pa.array(some))
+def _find_grams(most: int):
+    """Runs whose q-gram several documents hold; and as ``frequent`` the q-grams with more than ``most`` runs."""
 
+    def find(group: pa.Table) -> pa.Table:
+        found, bucket = _opened(group.column("payload")), group.column("bucket")[0].as_py()
+        frequent = np.zeros(0, np.int64)
+        if bucket >= 0:
+            doc, gram, n = (found.column(c).to_numpy() for c in ("doc", "gram", "n"))
+            _, at = np.unique(gram, return_inverse=True)
+            some = _shared(gram, doc) | (np.bincount(at, n > 1) > 0)[at]
+            frequent = np.unique(gram[some & (np.bincount(at, n) > most)[at]]).astype(np.int64) | (bucket << 32)
+            found = found.select(["key", "run"]).filter(pa.array(some))
+        none = pa.nulls(len(frequent))
+        return pa.concat_tables([found.append_column("frequent", pa.nulls(found.num_rows, pa.int64())),
+                                 pa.table({"key": none.cast(pa.int64()), "run": none.cast(pa.int32()), "frequent": frequent})])
 
-def _send_runs(buckets: int):
-    """The bytes of the runs numbered in ``runs``.  Of equal ones in the gathered text only those of the first document are sent."""
+    return find
+
+
+def _send_runs(buckets: int, gram_buckets: int, frequent: np.ndarray):
+    """The bytes of the runs numbered in ``runs``, but for ``frequent`` q-grams.  Of equal ones in the gathered text only those of the first document are sent."""
 
     def read(batch: pa.RecordBatch, texts: Texts):
         row, start, end, gram = _runs(texts)
@@ -175,6 +200,7 @@ def _send_runs(buckets: int):
         before = np.cumsum(counts) - counts
         runs = batch.column("runs")
         at = np.repeat(before, runs.value_lengths().to_numpy()) + runs.flatten().to_numpy()
+        at = at[~np.isin(_gram_id(gram[at], gram_buckets), frequent)]
         row, start, end, gram = (x[at] for x in (row, start, end, gram))
         size = end - start
         index = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
@@ -197,6 +223,30 @@ def _send_runs(buckets: int):
     return send
 
 
+def _send_strings(gram_buckets: int, frequent: np.ndarray):
+    """The single strings in runs of ``frequent`` q-grams, by hash.  Those also in an earlier document of the same batch need no ``hash``."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "row.text"):
+            texts = Texts.of(batch.column("row").field("text"))
+            row, start, end, gram = _runs(texts)
+            some = np.isin(_gram_id(gram, gram_buckets), frequent)
+            row, start, size = row[some], start[some], (end - start)[some] - LENGTH + 1
+            place = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            row = np.repeat(row, size)
+            string, doc, key = hashed(texts.sums(_SAME), place, place + LENGTH), _doc(batch)[row], batch.column("key").to_numpy()[row]
+            later, place = _later(string, doc), place - texts.starts[row]
+            first = np.flatnonzero(~later)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (string.view(np.int64)[first], doc[first], key[first], place[first], place[first] + LENGTH)], STRINGS)
+            place, key = place[later], key[later]
+            begins = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(key, prepend=key[:1]) != 0))
+            stops = np.append(begins[1:], len(place))[:len(begins)] - 1
+            none = pa.nulls(len(begins), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(key[begins]), pa.array(place[begins]), pa.array(place[stops] + LENGTH)], STRINGS)
+
+    return send
+
+
 def _refined(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where a string of ``LENGTH`` bytes begins that occurs more than once, and the bucket of each.
 
@@ -299,9 +349,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def exchanged(sent: DataFrame, send, find, schema: str) -> DataFrame:
         return sent.mapInArrow(send, "bucket bigint, payload binary").groupBy("bucket").applyInArrow(find, schema)
 
-    shared = exchanged(rows, _send_grams(1 + total // GRAM_BUCKET), _find_grams, "key bigint, run int")
-    runs = shared.groupBy("key").agg(F.collect_set("run").alias("runs"))
-    found = exchanged(rows.join(runs, "key"), _send_runs(1 + total // RUN_BUCKET), _find_runs, "key bigint, start bigint, end bigint")
+    gram_buckets = 1 + total // GRAM_BUCKET
+    shared = exchanged(rows, _send_grams(gram_buckets), _find_grams(GRAM_RUNS), "key bigint, run int, frequent bigint")
+    runs = stored(shared.groupBy("key", "frequent").agg(F.collect_set("run").alias("runs")), "shared-runs")
+    frequent = runs.where("frequent is not null").select("frequent").toArrow().column(0).to_numpy()
+    found = exchanged(rows.join(runs.where("frequent is null").select("key", "runs"), "key"), _send_runs(1 + total // RUN_BUCKET, gram_buckets, frequent), _find_runs,
+                      "key bigint, start bigint, end bigint")
+    if len(frequent):
+        strings = stored(rows.mapInArrow(_send_strings(gram_buckets, frequent), ", ".join(f"{c} bigint" for c in STRINGS)), "frequent-strings")
+        firsts = strings.where("hash is not null").groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+        repeated = strings.join(firsts, "hash").where("doc > first").unionByName(strings.where("hash is null"), allowMissingColumns=True)
+        found = found.unionByName(repeated.select("key", "start", "end"))
     ranges = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     cut = rows.join(ranges, "key", "left").select("row", "ranges").mapInArrow(_cut, StructType([rows.schema["row"], *RESULT.fields]))
     return unpacked(cut, **{name: F.col(name) for name in RESULT.names})
