@@ -1,9 +1,9 @@
 """Near-duplicate documents by min-max hashing.
 
 Every permutation of the word shingles gives two signature values, its minimum
-and its maximum, so 128 hash evaluations make 256 values.  Bands of eight values
-bring similar documents into common buckets.  Whether two documents are linked
-is always decided on their full shingle sets.
+and its maximum, so 128 hash evaluations make 256 values.  Bands of up to eight
+values, fewer for a lower threshold, bring similar documents into common buckets.
+Whether two documents are linked is always decided on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from replisync.llm.frames import packed, stored, unpacked
 
 SHINGLE = 5
 PERMUTATIONS = 128
-#: Values per band: at similarity 0.85 a pair misses all 32 buckets once in 26,000 times, at 0.8 once in 360.
-BAND = 8
+#: Values per band at most, bands at least, and how many of the pairs just at the threshold may share no bucket.
+BAND, BANDS, MISSED = 8, 32, 1 / 20_000
 #: Documents of a bucket that are compared with each other at once.
 BLOCK = 128
 #: How far below the threshold an estimate may lie before the full sets are compared; over four standard deviations.
@@ -43,30 +43,44 @@ def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=len(column))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        keys, counts = _shingles(batch.column("text"))
-        some = np.flatnonzero(counts)
-        starts = (np.cumsum(counts) - counts)[some]
-        spread = mixed(keys << np.uint64(12))
-        values = np.zeros((batch.num_rows, 2 * PERMUTATIONS), np.uint32)
-        short = (spread >> np.uint64(32)).astype(np.uint32)
-        for k in range(PERMUTATIONS if len(some) else 0):
-            image = (short ^ _SHIFTS[k]) * _FACTORS[k]
-            values[some, 2 * k] = np.minimum.reduceat(image, starts)
-            values[some, 2 * k + 1] = np.maximum.reduceat(image, starts)
-        whole = np.zeros((2, batch.num_rows), np.uint64)
-        if len(some):
-            whole[0, some], whole[1, some] = np.add.reduceat(spread, starts), np.bitwise_xor.reduceat(mixed(spread), starts)
-        bands = np.zeros((batch.num_rows, 2 * PERMUTATIONS // BAND), np.uint64)
-        for k in range(BAND):
-            bands = mixed(bands + values[:, k::BAND])
-        bands += np.arange(bands.shape[1], dtype=np.uint64)
-        sketch = (values >> np.uint32(9)).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("uid"), pa.array(counts.astype(np.int64)), *[pa.array(x.view(np.int64)) for x in whole],
-            pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1).view(np.int64)), bands.shape[1]).cast(pa.list_(pa.int64())),
-            pa.array([x.tobytes() for x in sketch], pa.binary())], ["uid", "n", "set1", "set2", "bands", "sketch"])
+def _banding(percent: int) -> tuple[int, int]:
+    """Values per band and number of bands: the longest bands, and no more than needed, that miss at most ``MISSED``."""
+    for size in range(BAND, 1, -1):
+        for count in range(BANDS, 2 * PERMUTATIONS // size + 1):
+            if (1 - (percent / 100) ** size) ** count <= MISSED:
+                return size, count
+    return 1, 2 * PERMUTATIONS
+
+
+def _signatures(percent: int):
+    size, count = _banding(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            keys, counts = _shingles(batch.column("text"))
+            some = np.flatnonzero(counts)
+            starts = (np.cumsum(counts) - counts)[some]
+            spread = mixed(keys << np.uint64(12))
+            values = np.zeros((batch.num_rows, 2 * PERMUTATIONS), np.uint32)
+            short = (spread >> np.uint64(32)).astype(np.uint32)
+            for k in range(PERMUTATIONS if len(some) else 0):
+                image = (short ^ _SHIFTS[k]) * _FACTORS[k]
+                values[some, 2 * k] = np.minimum.reduceat(image, starts)
+                values[some, 2 * k + 1] = np.maximum.reduceat(image, starts)
+            whole = np.zeros((2, batch.num_rows), np.uint64)
+            if len(some):
+                whole[0, some], whole[1, some] = np.add.reduceat(spread, starts), np.bitwise_xor.reduceat(mixed(spread), starts)
+            bands = np.zeros((batch.num_rows, count), np.uint64)
+            for k in range(size):
+                bands = mixed(bands + values[:, k:size * count:size])
+            bands += np.arange(bands.shape[1], dtype=np.uint64)
+            sketch = (values >> np.uint32(9)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("uid"), pa.array(counts.astype(np.int64)), *[pa.array(x.view(np.int64)) for x in whole],
+                pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1).view(np.int64)), bands.shape[1]).cast(pa.list_(pa.int64())),
+                pa.array([x.tobytes() for x in sketch], pa.binary())], ["uid", "n", "set1", "set2", "bands", "sketch"])
+
+    return run
 
 
 def _verified(percent: int):
@@ -169,7 +183,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     rows = stored(packed(docs, uid=F.monotonically_increasing_id(), id=F.col("doc_id")), "near-duplicates")
     texts = rows.select("uid", F.col("row.text").alias("text"))
-    signed = stored(texts.mapInArrow(_signatures, "uid bigint, n bigint, set1 bigint, set2 bigint, bands array<bigint>, sketch binary"), "signatures")
+    signed = stored(texts.mapInArrow(_signatures(percent), "uid bigint, n bigint, set1 bigint, set2 bigint, bands array<bigint>, sketch binary"), "signatures")
 
     # documents with equal sets are one node
     same = ["n", "set1", "set2"]
