@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replisync.llm.codes import encode, train_codebooks
 from replisync.llm.decontaminate import find_benchmark
 from replisync.llm.html import extract_articles
 from replisync.llm.lines import dedup_lines
@@ -14,10 +17,13 @@ from replisync.llm.secrets import FORMS, find_secrets
 from replisync.llm.sharding import shard_documents
 from replisync.llm.suffixes import repeated_passages
 from replisync.llm.toxicity import Network, fit, score_toxicity
+from replisync.llm.urls import judge_urls as judge
 from replisync.llm.vectors import near_vectors
 from replisync.session import read_table
 
 SHARDS = 24
+#: What is known of hosts: a rule holds for subdomains too, and the longest that fits decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +108,22 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, toxicity_network(spark, data_dir))
     return scored.select("doc_id", in_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its host and path, the rule that fits, and whether the page is allowed or blocked."""
+    found = judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable vector, its code, how far that is off, the same summed over its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = train_codebooks(vectors)
+    coded = encode(vectors, books).where("code is not null").select("vec_id", "label", "code", "error")
+    numbers = [str(v) for entries in books.entries for v in entries.ravel().tolist()] if books else []
+    most = F.lit((1 << 63) - 1).cast("decimal(38,0)")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.least(F.sum(F.col("error").cast("decimal(28,0)")), most).cast("long").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(",".join(numbers).encode()).hexdigest()).alias("codebooks_sha256"), "label")
