@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replisync.jobs.columns import COMPLAINT_COLUMNS, VALUE_COLUMNS, any_differs, listed
-from replisync.operators import diff, merge, profile
+from replisync.operators import diff, merge, profile, repair
 from replisync.operators.align import align_to_schema
 from replisync.plans import validation
 from replisync.session import read_table, work_dir
+from replisync.sinks.replica_store import write_version
 from replisync.sinks.writes import full_load
+from replisync.sources.table import table_scan
 
 KEY = ["id"]
 
@@ -124,9 +126,17 @@ WHERE s.id IS NULL OR NOT EXISTS (SELECT 1 FROM replica_complaints t WHERE t.id
 
 
 def replicate_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the complaints replica to its source: upsert on ``id``, and remove rows whose id the source no longer has."""
+    """Bring the complaints replica to its source: upsert on ``id``, and remove rows whose id the source no longer has.
+
+    The result is a new replica version, which is checked against the source; the
+    outcome goes to the notification sender (an outbox table in the work folder).
+    """
     s, r = _pair(spark, data_dir)
-    return merge.merge_with_deletes(r, s, KEY, dataset="complaints")
+    location = work_dir(spark, "replicate-with-deletes")
+    checks = validation.merge_then_validate(r, s, KEY, location, deletes=True).withColumn("passed", F.col("count_ok") & F.col("scan_ok"))
+    row = diff.run_summary(checks).first()
+    validation.record_notification(work_dir(spark, "outbox"))(spark, row["subject"], row["body"])
+    return table_scan(spark, location)
 
 
 REPLICATE_WITH_DELETES_SQL = """
@@ -135,6 +145,27 @@ SELECT s.* FROM complaints s LEFT JOIN (SELECT id, count(*) AS n FROM replica_co
 """
 
 
+def restore_lost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give replica rows that lost their id that of the complaint with the same content, as a new replica version."""
+    s, r = _pair(spark, data_dir)
+    location = work_dir(spark, "restore-keys")
+    write_version(repair.restore_lost_keys(r, s, KEY), location)
+    return table_scan(spark, location)
+
+
+RESTORE_LOST_KEYS_SQL = f"""
+WITH lost AS (SELECT {listed(VALUE_COLUMNS)}, count(*) AS copies FROM replica_complaints WHERE id IS NULL GROUP BY {listed(VALUE_COLUMNS)}),
+found AS (SELECT {listed(VALUE_COLUMNS)}, count(*) AS n, min(id) AS id FROM complaints GROUP BY {listed(VALUE_COLUMNS)}),
+g AS (SELECT f.id, {listed(VALUE_COLUMNS, 'l.')}, l.copies, f.n FROM lost l LEFT JOIN found f
+      ON {" AND ".join(f"l.{c} IS NOT DISTINCT FROM f.{c}" for c in VALUE_COLUMNS)})
+SELECT * FROM replica_complaints WHERE id IS NOT NULL
+UNION ALL
+SELECT id, {listed(VALUE_COLUMNS)} FROM g WHERE n = 1 AND id NOT IN (SELECT id FROM replica_complaints WHERE id IS NOT NULL)
+UNION ALL
+SELECT NULL, {listed(VALUE_COLUMNS)} FROM g, range(copies) WHERE n IS DISTINCT FROM 1
+"""
+
+
 def merge_duplicate_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source keys of claims_db that repeat and match a full copy of it."""
     src = read_table(spark, data_dir, "claims_db")

@@ -102,3 +102,18 @@ DUPLICATE_EVENTS_SQL = "SELECT event_id, count(*) AS copies FROM run_events GROU
 def row_count_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads and merges whose rows written are abnormal for their dataset."""
     return runlog.row_count_anomaly(_events(spark, data_dir))
+
+
+def replication_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset with its replica and the clients that received it."""
+    return runlog.replication_lineage(_events(spark, data_dir), read_table(spark, data_dir, "sync_requests"))
+
+
+REPLICATION_LINEAGE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events WHERE status = 'succeeded' AND action IN ('full_load', 'merge'))
+SELECT e.source_type, e.dataset, r.client,
+       CASE e.source_type WHEN 'dbfs_delta' THEN 'delta/' WHEN 'sql_server' THEN 'sql_server/' WHEN 'csv' THEN 'csv_files/' END || e.dataset AS replica,
+       count(DISTINCT e.request_id) AS requests, count(*) AS deliveries, CAST(sum(coalesce(rows_written, 0)) AS BIGINT) AS rows_written,
+       min(event_time) AS first_delivery, max(event_time) AS last_delivery
+FROM e LEFT JOIN sync_requests r ON e.request_id = r.request_id GROUP BY e.source_type, e.dataset, r.client
+"""

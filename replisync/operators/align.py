@@ -52,6 +52,12 @@ def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(cols)
 
 
+def with_new_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` and behind its own columns those that only ``schema`` has, with their types, as NULLs."""
+    new = [f for f in schema.fields if f.name not in df.columns]
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in new])
+
+
 def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
     """A type that holds every value of both types exactly, or None.
 
@@ -93,6 +99,37 @@ def same_types(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame,
             right.select([(col(c) if common.get(c) else F.lit(None)).cast(t).alias(c) for c, t in wanted.items()]), fits)
 
 
+def by_value(left: DataFrame, right: DataFrame, untyped: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``left``'s columns in equal types, so that rows are equal when all their values are.
+
+    Numbers agree by value whatever their types, and NULL with NULL.  Text equals
+    no number, unless the left side is ``untyped``: then its text counts as what it
+    says in the right side's type.  Both sides must have the same columns.
+    """
+    types, pairs = {f.name: f.dataType for f in right.schema.fields}, []
+    for f in left.schema.fields:
+        a, b, c = f.dataType, types[f.name], col(f.name)
+        common = None if T.StringType() in (a, b) and a != b else common_type(a, b)
+        if common:
+            pairs.append((c.cast(common).alias(f.name), c.cast(common).alias(f.name)))
+            continue
+        # one side is converted where no value changes; its other values stand apart
+        turned = isinstance(b, (T.FloatType, T.DoubleType)) and not isinstance(a, T.StringType)
+        own, other = (b, a) if turned else (a, b)
+        same, converted = F.lit(False), F.lit(None).cast(other)
+        if isinstance(own, T.NumericType) and isinstance(other, T.NumericType):
+            converted = c.try_cast(other)
+            same = converted.try_cast(own).eqNullSafe(c)
+        elif untyped and isinstance(a, T.StringType) and isinstance(b, T.AtomicType):
+            converted = c.try_cast(other)
+            same = converted.cast("string").eqNullSafe(c) if isinstance(b, T.IntegralType) else converted.isNotNull()
+        shape = T.StructType().add("same", other).add("own", own)
+        sides = [F.struct(F.when(same, converted), F.when(~same, c)).cast(shape).alias(f.name),
+                 F.struct(c, F.lit(None).cast(own)).cast(shape).alias(f.name)]
+        pairs.append(tuple(reversed(sides)) if turned else tuple(sides))
+    return left.select([p[0] for p in pairs]), right.select([p[1] for p in pairs])
+
+
 def sql_type_name(dt: T.DataType) -> str:
     """Spark SQL name of a type, as ``DESCRIBE`` prints it upper-cased (``DECIMAL(12,2)``)."""
     if isinstance(dt, T.ArrayType):

@@ -9,7 +9,7 @@ shuffle, so a row repeated a billion times costs one shuffled record per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,8 @@ def comparable(df: DataFrame) -> DataFrame:
                       for c in df.columns])
 
 
-def _restore_maps(df: DataFrame, template: DataFrame) -> DataFrame:
+def restore_maps(df: DataFrame, template: DataFrame) -> DataFrame:
+    """Undo :func:`comparable`: maps where ``template`` has them."""
     maps = set(_map_columns(template))
     if not maps:
         return df
@@ -85,7 +86,7 @@ def diff_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     g = signed_counts(left, right)
     surplus = (g.filter(F.col(LEFT) > F.col(RIGHT))
                .withColumn("__surplus", F.col(LEFT) - F.col(RIGHT)).drop(LEFT, RIGHT))
-    return _restore_maps(expand_counts(surplus, "__surplus"), left)
+    return restore_maps(expand_counts(surplus, "__surplus"), left)
 
 
 def surplus_rows(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def surplus_rows(left: DataFrame, right: DataFrame) -> DataFrame:
            .select(*[col(c) for c in cols],
                    F.when(F.col(LEFT) > F.col(RIGHT), F.lit("left")).otherwise(F.lit("right")).alias("side"),
                    F.abs(F.col(LEFT) - F.col(RIGHT)).alias("n")))
-    return _restore_maps(out, left)
+    return restore_maps(out, left)
 
 
 def multiset_report(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -153,6 +154,14 @@ def validate_replicas(spark: SparkSession, pairs: list[tuple[str, DataFrame, Dat
     return out
 
 
+def notification(ok: Column) -> tuple[Column, Column]:
+    """``subject`` and ``body`` of the message that tells success or failure."""
+    return (F.when(ok, F.lit("Data Replication Success Notification"))
+            .otherwise(F.lit("Data Replication Error Notification")).alias("subject"),
+            F.when(ok, F.lit("This is to inform you that Data replication has been successful."))
+            .otherwise(F.lit(":(")).alias("body"))
+
+
 def run_summary(report: DataFrame) -> DataFrame:
     """Fold a validation report into one notification row.
 
@@ -162,12 +171,7 @@ def run_summary(report: DataFrame) -> DataFrame:
     agg = report.agg(F.count(F.lit(1)).cast("bigint").alias("tables"),
                      F.count_if(~F.coalesce(F.col("passed"), F.lit(False))).cast("bigint").alias("failed"))
     ok = F.col("failed") == 0
-    return agg.select(
-        "tables", "failed", ok.alias("success"),
-        F.when(ok, F.lit("Data Replication Success Notification"))
-         .otherwise(F.lit("Data Replication Error Notification")).alias("subject"),
-        F.when(ok, F.lit("This is to inform you that Data replication has been successful."))
-         .otherwise(F.lit(":(")).alias("body"))
+    return agg.select("tables", "failed", ok.alias("success"), *notification(ok))
 
 
 def changed_columns_by_key(source: DataFrame, replica: DataFrame, keys: list[str]) -> DataFrame:

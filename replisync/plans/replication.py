@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replisync.functions.naming import REPLICA_DIRS
-from replisync.operators.align import align_to_schema, rename_columns
+from replisync.operators.align import align_to_schema, rename_columns, with_new_columns
 from replisync.operators.keys import add_unique_key
-from replisync.operators.merge import merge_upsert
+from replisync.operators.merge import merge_upsert, merge_with_deletes
 from replisync.plans import storage
 from replisync.session import work_dir
 from replisync.sinks.replica_store import ReplicaStore
@@ -101,15 +101,22 @@ class Replicator:
 
     ``definitions`` maps a definition file name (``<dataset>.json``) to its key
     columns, as :func:`replisync.plans.requests.resolve_definitions` gives them.
+
+    With ``new_columns`` a merge adds the columns that only the source has, behind
+    those of the replica; rows that the source does not hold have NULL there.  With
+    ``deletes`` it also removes rows whose key left the source.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, store: ReplicaStore,
-                 definitions: dict[str, list[str]], run_log: str | None = None):
+                 definitions: dict[str, list[str]], run_log: str | None = None,
+                 new_columns: bool = False, deletes: bool = False):
         self.spark = spark
         self.sources = sources
         self.store = store
         self.definitions = definitions
         self.run_log = run_log
+        self.new_columns = new_columns
+        self.merge = merge_with_deletes if deletes else merge_upsert
         self.snapshots: dict[tuple[str, str], DataFrame] = {}
         self._last_event = 0
 
@@ -149,7 +156,9 @@ class Replicator:
         if source is None:
             return None
         copy = work_dir(self.spark, "source")
-        source.repartition(self.spark.sparkContext.defaultParallelism).write.parquet(copy)
+        if source.rdd.getNumPartitions() == 1:  # one file or one connection; others are spread already
+            source = source.repartition(self.spark.sparkContext.defaultParallelism)
+        source.write.parquet(copy)
         return self.spark.read.parquet(copy)
 
     def jdbc_source(self, name: str) -> DataFrame:
@@ -194,10 +203,14 @@ class Replicator:
 
         keys = self._keys(kind, name)
         target = self.store.read(folder, name)
+        if self.new_columns:
+            if kind == "csv":
+                source = typed(source, [*self.sources.text_columns, *target.columns])
+            target = with_new_columns(target, source.schema)
         if kind == "csv":
             source = align_to_schema(source, target.schema)
         self.snapshots[kind, name] = source
-        merged = merge_upsert(target, source, keys, dataset=f"{kind} {name}")
+        merged = self.merge(target, source, keys, dataset=f"{kind} {name}")
         res = self.store.write(merged, folder, name)
         return ItemResult(item_no, kind, name, "merge", "succeeded", res.rows)
 

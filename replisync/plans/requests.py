@@ -7,13 +7,14 @@ processed as a table however long it grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replisync.functions.columns import strip_ws
 from replisync.functions.naming import REPLICA_DIRS, SOURCE_KINDS, definition_file
 from replisync.functions.payload import parse_payload
-from replisync.plans import storage
+from replisync.operators.diff import notification
+from replisync.plans import runlog, storage
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
@@ -94,8 +95,38 @@ def top_requested_datasets(items: DataFrame, n: int = 10) -> DataFrame:
                       "source_type", "name", "items")
 
 
+def file_name(path: Column) -> Column:
+    """The last part of a file's URI, decoded; characters that file names can't hold are written as ``%`` and their code."""
+    last = F.element_at(F.split(path, "/"), -1)
+    # a URI encodes the name once more; a plus sign stands for itself
+    for _ in range(2):
+        last = F.coalesce(F.try_url_decode(F.replace(last, F.lit("+"), F.lit("%2B"))), last)
+    return last
+
+
 def json_definitions(spark: SparkSession, path: str) -> DataFrame:
-    """Definitions kept as JSON files, one object with ``table_name`` and ``primary_key`` in each ``<dataset>.json``."""
-    schema = "table_name string, primary_key string"
-    return (spark.read.schema(schema).json(path, multiLine=True)
-            .select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("def_file"), "table_name", "primary_key"))
+    """Definitions kept as JSON files, one object with ``table`` and ``primary_key`` in each ``<dataset>.json``.
+
+    One row per file: ``def_file``, ``table_name`` (also read from a field of that
+    name) and ``primary_key``, as written.  A damaged file gives NULLs, so that only
+    its own dataset has no key.
+    """
+    parsed = F.from_json("value", "table string, table_name string, primary_key string")
+    return (spark.read.text(path, wholetext=True).select(file_name(F.col("_metadata.file_path")).alias("def_file"), parsed.alias("d"))
+            .select("def_file", F.coalesce("d.table", "d.table_name").alias("table_name"), "d.primary_key"))
+
+
+def request_notifications(requests: DataFrame, events: DataFrame, email: str) -> DataFrame:
+    """The one message that each request ends with: ``request_id, success, email, subject, body``.
+
+    A request succeeds if its payload can be run and the latest state of every item
+    in it is a finished load or merge.  Items are taken from the payload, so one that
+    is missing, skipped, unfinished or never began makes it fail.
+    """
+    parsed = _parsed(requests).select("request_id", F.when(F.col("__parsed.reason").isNull(), F.size("__parsed.items")).alias("items"))
+    done = (runlog.latest_item_status(events).filter((F.col("status") == "succeeded") & F.col("action").isin(*runlog.LOADS))
+            .join(parsed, "request_id").filter((F.col("item_no") >= 0) & (F.col("item_no") < F.col("items")))
+            .groupBy("request_id").agg(F.count(F.lit(1)).alias("done")))
+    success = F.coalesce(F.col("done") == F.col("items"), F.lit(False))
+    return (parsed.join(done, "request_id", "left").withColumn("success", success)
+            .select("request_id", "success", F.lit(email).alias("email"), *notification(F.col("success"))))

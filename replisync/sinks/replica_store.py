@@ -6,7 +6,8 @@ write.  Spark's commit protocol leaves a ``_SUCCESS`` marker when the write
 finished, so the current replica is the highest ``N`` holding one.  A new
 write takes one more than the highest ``N`` present, finished or not, which
 means a write that failed midway never hides the previous version and is
-never read.  Old folders stay until the caller expires them (see
+never read.  Old folders stay until :meth:`ReplicaStore.expire` or the
+storage's own clean-up removes them (they are listed by
 :func:`replisync.plans.storage.stale_replica_versions`).  The convention
 assumes one writer per replica.
 """
@@ -59,19 +60,23 @@ class WriteResult:
     rows: int
 
 
-def next_version_path(spark: SparkSession, location: str) -> str:
-    """The folder that the next write at ``location`` takes."""
+def next_version_path(spark: SparkSession, location: str, version: int | None = None) -> str:
+    """The folder that the next write at ``location`` takes; a ``version`` asked for must be above all that exist."""
     existing = _version_dirs(spark, location)
-    return f"{location.rstrip('/')}/v{existing[-1][0] + 1 if existing else 1}"
+    last = existing[-1][0] if existing else 0
+    if version is not None and version <= last:
+        raise ValueError(f"version {version} of {location} is not above the last one, {last}")
+    return f"{location.rstrip('/')}/v{version or last + 1}"
 
 
-def write_version(df: DataFrame, location: str, fmt: str = "parquet", num_files: int | None = None) -> WriteResult:
-    """Write ``df`` as the next version of the replica at ``location``.
+def write_version(df: DataFrame, location: str, fmt: str = "parquet", num_files: int | None = None,
+                  version: int | None = None) -> WriteResult:
+    """Write ``df`` as the next version of the replica at ``location``, or as ``version`` if that is higher.
 
     The row count comes from the write itself (an observed metric), so the
     data is not scanned twice.  ``num_files`` coalesces the output.
     """
-    path = next_version_path(df.sparkSession, location)
+    path = next_version_path(df.sparkSession, location, version)
     obs = Observation(f"rows_{hashlib.sha1(path.encode()).hexdigest()[:12]}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if num_files:
@@ -87,6 +92,7 @@ class ReplicaStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._written: set[str] = set()
 
     def location(self, kind: str, name: str) -> str:
         if not name or "/" in name:
@@ -99,12 +105,50 @@ class ReplicaStore:
     def exists(self, kind: str, name: str) -> bool:
         return self.current(kind, name) is not None
 
-    def read(self, kind: str, name: str) -> DataFrame:
-        path = self.current(kind, name)
+    def read(self, kind: str, name: str, version: int | None = None) -> DataFrame:
+        """The current version, or a given one if it is finished."""
+        if version is None:
+            path = self.current(kind, name)
+        else:
+            path = next((p for n, finished, p in versions(self.spark, self.location(kind, name)) if n == version and finished), None)
         if path is None:
-            raise FileNotFoundError(f"no finished replica for {kind}/{name}")
+            what = "replica" if version is None else f"version {version}"
+            raise FileNotFoundError(f"no finished {what} for {kind}/{name}")
         return self.spark.read.format(self.fmt).load(path)
 
-    def write(self, df: DataFrame, kind: str, name: str, num_files: int | None = None) -> WriteResult:
-        """Write the next version."""
-        return write_version(df, self.location(kind, name), self.fmt, num_files)
+    def write(self, df: DataFrame, kind: str, name: str, num_files: int | None = None, version: int | None = None) -> WriteResult:
+        """Write the next version, or ``version`` if that is higher."""
+        location = self.location(kind, name)
+        self._written.add(next_version_path(self.spark, location, version))
+        return write_version(df, location, self.fmt, num_files, version)
+
+    def restore(self, kind: str, name: str, version: int) -> WriteResult:
+        """Make an earlier finished version current again, as a new version; all others stay.
+
+        An absent or unfinished version raises ``FileNotFoundError`` before anything is written.
+        """
+        return self.write(self.read(kind, name, version), kind, name)
+
+    def expire(self, kind: str, name: str) -> DataFrame:
+        """Delete the versions, finished or not, below the current one that this store wrote itself.
+
+        The current version and all above it stay, since a writer may be at work
+        there, and so does everything while no version is finished.  Versions from
+        other runs are left to the storage's own clean-up.
+
+        Returns one row per version there was: ``version``, ``finished``,
+        ``removed`` (nothing of it is left) and ``rows`` (of finished ones that stay).
+        """
+        location = self.location(kind, name)
+        found = versions(self.spark, location)
+        current = max((n for n, finished, _ in found if finished), default=0)
+        for n, _, _ in found:
+            own = f"{location}/v{n}"
+            if n < current and own in self._written:
+                paths.remove(self.spark, own)
+        report = []
+        for n, finished, path in found:
+            removed = not paths.exists(self.spark, path)
+            rows = None if removed or not finished else self.spark.read.format(self.fmt).load(path).count()
+            report.append((n, finished, removed, rows))
+        return self.spark.createDataFrame(report, "version int, finished boolean, removed boolean, rows bigint")

@@ -88,6 +88,13 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or a folder with all it holds.  Callers pass only what they made themselves in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and not fs.delete(p, True):
+        raise OSError(f"could not delete {path}")
+
+
 def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
     """Set a file's modification time (file streams take files oldest first)."""
     fs, p = _fs(spark, path)
