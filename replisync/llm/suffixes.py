@@ -33,9 +33,9 @@ from replisync.llm.frames import packed, stored, unpacked
 LENGTH = 50
 GRAM = 16
 #: Text that one task gathers before it sends anything; equal content in it is sent once.
-GATHERED_BYTES = 8 << 20
+GATHERED_BYTES = 4 << 20
 #: Text per bucket of the first and of the second exchange.
-GRAM_BUCKET, RUN_BUCKET = 32 << 20, 2 << 20
+GRAM_BUCKET, RUN_BUCKET = 16 << 20, 1 << 20
 #: Runs of one q-gram that are refined together at most.
 GRAM_RUNS = 1 << 13
 
@@ -102,6 +102,16 @@ def _opened(payloads: pa.ChunkedArray) -> pa.Table:
     return pa.concat_tables([pa.ipc.open_stream(p.as_py()).read_all() for p in payloads]).combine_chunks()
 
 
+def _joined(found: list[tuple]) -> list[np.ndarray | pa.Array]:
+    """The columns of several results, each freed as soon as it is joined."""
+    columns = [list(parts) for parts in zip(*found, strict=True)]
+    found.clear()
+    for k, parts in enumerate(columns):
+        columns[k] = pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
+        parts.clear()
+    return columns
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], read) -> Iterator[list]:
     """Results of ``read`` for slices that hold ``GATHERED_BYTES`` of text together."""
     found, size = [], 0
@@ -159,7 +169,7 @@ def _send_grams(buckets: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _gathered(batches, read):
-            doc, key, run, gram = (np.concatenate([f[k] for f in found]) for k in range(4))
+            doc, key, run, gram = _joined(found)
             known = _shared(gram, doc)
             _, at, counts = np.unique(gram, return_inverse=True, return_counts=True)
             n = np.where(known, counts[at], 1).astype(np.int32)
@@ -167,6 +177,7 @@ def _send_grams(buckets: int):
             some = np.flatnonzero(~known | _first(gram))
             out += _sent((gram[some] % np.uint64(buckets)).astype(np.int64), {
                 "doc": doc[some], "key": key[some], "run": run[some], "gram": (gram[some] >> np.uint64(32)).astype(np.uint32), "n": n[some]})
+            del doc, key, run, gram, known, at, counts, n, some
             yield _messages(out)
 
     return send
@@ -211,13 +222,13 @@ def _send_runs(buckets: int, gram_buckets: int, frequent: np.ndarray):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _gathered(batches, read):
-            doc, key, start, size, gram, whole = (np.concatenate([f[k] for f in found]) for k in range(6))
-            strings = pa.concat_arrays([f[6] for f in found])
+            doc, key, start, size, gram, whole, strings = _joined(found)
             later = _later(whole, doc)
             out = [_settled(key=key[later], start=start[later], end=(start + size)[later])]
             some = np.flatnonzero(~later)
             out += _sent((gram[some] % np.uint64(buckets)).astype(np.int64), {
                 "doc": doc[some], "key": key[some], "start": start[some], "gram": (gram[some] >> np.uint64(32)).astype(np.uint32), "bytes": strings.take(pa.array(some))})
+            del doc, key, start, size, gram, whole, strings, later, some
             yield _messages(out)
 
     return send
