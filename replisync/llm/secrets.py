@@ -7,6 +7,8 @@ counts of two characters only, so the entropy is updated from those two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,18 @@ FORMS = [
 #: Character classes of random strings: kind, what the whole string must match, bits per character that are suspicious.
 CLASSES = [
     ("random_hex", r"^[0-9a-fA-F]+$", 3.0),
+    ("random_lower", r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9+/_=-]+$", 3.5),
+    ("random_upper", r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9+/_=-]+$", 3.5),
     ("random_base64", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+$", 3.6),
 ]
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 WINDOW = 16
-#: Strings that look random but are no secrets: numbers, UUIDs, ordered alphabets, placeholders, paths of words.
+#: Long strings are cut into pieces of so many characters, and matches are placed so many at a time, so that the work grows in proportion.
+PIECE, BLOCK = 1000, 256
+#: Strings that look random but are no secrets: numbers, UUIDs, ordered alphabets, placeholders, paths of words and numbers.
+#: Repeats are possessive (``++``): others take a stack frame for each part of a path.
 ALLOWED = (r"^[0-9_=+/-]+$|^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|(?i)abcdefgh|01234567|example|placeholder|changeme"
-           r"|^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$")
+           r"|^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*+[0-9]{0,4}$|^[/_=-]*+(?:(?:[A-Za-z]++|[0-9]++)(?:[/_=-]++|$))++$")
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -38,14 +45,22 @@ def _located(text: Column, pattern: str, group: int, keep) -> Column:
     parts = F.arrays_zip(whole.alias("whole"), values.alias("value"), F.slice(between, 1, F.size(whole)).alias("before"))
     found = "array<struct<start:int,end:int,value:string>>"
 
+    none = F.array().cast(found)
+
+    def block(state: Column, first: Column) -> Column:
+        done = F.aggregate(F.slice(parts, first, F.lit(BLOCK)), F.struct(state["at"].alias("at"), none.alias("found")), step)
+        # the array binds the result to a name, so that it is computed once
+        return F.element_at(F.transform(F.array(done), lambda d: F.struct(d["at"].alias("at"), F.concat(state["found"], F.array(d["found"])).alias("found"))), 1)
+
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(part["whole"])
         one = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))
         return F.struct(end.alias("at"), F.when(keep(part["value"]), F.concat(state["found"], one)).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(found).alias("found"))
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(F.array().cast(found))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{found}>").alias("found"))
+    blocks = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(whole)), F.lit(BLOCK))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(blocks, start, block, lambda s: F.flatten(s["found"]))).otherwise(none)
 
 
 def _known(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -54,30 +69,50 @@ def _known(text: Column, rank: int, kind: str, pattern: str, group: int, least:
                                                    F.lit(kind).alias("kind"))).cast(SPAN)
 
 
-def _weight(count: Column) -> Column:
-    return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
+def _added_weight(count: int) -> float:
+    """How much the sum of ``n * log2(n)`` over a window's characters grows when one comes ``count`` times instead of once less."""
+    return count * math.log2(count) - (count - 1) * math.log2(max(1, count - 1)) if count else 0.0
 
 
 def _random_part(value: Column, least: Column) -> Column:
     """First and last window of ``value`` whose entropy is ``least`` or more, as ``first`` and ``last`` (NULL: none)."""
+    weights, most = F.array(*[F.lit(_added_weight(n)) for n in range(WINDOW + 1)]), math.log2(WINDOW)
 
-    def count(part: Column, char: Column) -> Column:
-        return (F.length(part) - F.length(F.replace(part, char, F.lit("")))).cast("double")
-
-    def step(state: Column, at: Column) -> Column:
-        # the window ends with character number `at`, counted from 1
-        entering, leaving = F.substring(value, at, F.lit(1)), F.substring(value, at - WINDOW, F.lit(1))
-        full = at > WINDOW
-        old = F.when(full, F.substring(value, at - WINDOW, F.lit(WINDOW))).otherwise(F.substring(value, F.lit(1), at - 1))
-        rest = F.when(full, F.substring(old, F.lit(2), F.lit(WINDOW))).otherwise(old)
-        gone = F.when(full, _weight(count(old, leaving)) - _weight(count(old, leaving) - 1)).otherwise(F.lit(0.0))
-        total = state["total"] - gone + _weight(count(rest, entering) + 1) - _weight(count(rest, entering))
-        high = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= least)
-        return F.struct(total.alias("total"), F.when(high & state["first"].isNull(), at - WINDOW).otherwise(state["first"]).alias("first"),
-                        F.when(high, at).otherwise(state["last"]).alias("last"))
+    def times(part: Column, char: Column) -> Column:
+        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
+
+    def judged(state: Column) -> list[Column]:
+        """``first`` and ``last`` with the window that the state ends with."""
+        high = (state["at"] >= WINDOW) & (F.lit(most) - state["total"] / WINDOW >= least)
+        return [F.when(high & state["first"].isNull(), state["at"] - WINDOW).otherwise(state["first"]).alias("first"), F.when(high, state["at"]).otherwise(state["last"]).alias("last")]
+
+    def step(state: Column, char: Column) -> Column:
+        window, full = state["window"], state["at"] >= WINDOW
+        rest = F.when(full, F.substring(window, 2, WINDOW)).otherwise(window)
+        gone = F.when(full, F.get(weights, times(window, F.left(window, F.lit(1))))).otherwise(F.lit(0.0))
+        total = state["total"] - gone + F.get(weights, times(rest, char) + 1)
+        return F.struct((state["at"] + 1).alias("at"), total.alias("total"), F.concat(rest, char).alias("window"), *judged(state))
 
     none = F.lit(None).cast("int")
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), F.struct(F.lit(0.0).alias("total"), none.alias("first"), none.alias("last")), step)
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("total"), F.lit("").alias("window"), none.alias("first"), none.alias("last"))
+    return F.aggregate(F.split(value, ""), start, step, lambda state: F.struct(*judged(state)))
+
+
+def _random_range(value: Column, least: Column) -> Column:
+    """:func:`_random_part` of a string of any length, from pieces that overlap by a window less one character."""
+    pieces = F.regexp_extract_all(value, F.lit(f".{{1,{PIECE}}}"), F.lit(0))
+
+    def ranges(cut: Column) -> Column:
+        def one(piece: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.right(F.get(cut, i - 1), F.lit(WINDOW - 1))).otherwise(F.lit(""))
+            found = F.transform(F.array(F.concat(before, piece)), lambda text: _random_part(text, least))
+            return F.transform(found, lambda f: F.struct((f["first"] + i * PIECE - F.length(before)).alias("first"), (f["last"] + i * PIECE - F.length(before)).alias("last")))
+
+        return F.flatten(F.transform(cut, one))
+
+    every = F.flatten(F.transform(F.array(pieces), ranges))
+    return F.element_at(F.transform(F.array(every), lambda all_: F.struct(
+        F.array_min(F.transform(all_, lambda r: r["first"])).alias("first"), F.array_max(F.transform(all_, lambda r: r["last"])).alias("last"))), 1)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -94,18 +129,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         rows = rows.withColumn(kind, _known(F.col("text"), rank, kind, pattern, group, least))
     rows = rows.withColumn("known", F.concat(*[kind for kind, *_ in FORMS]))
 
-    def bits(value: Column) -> Column:
-        return F.coalesce(*[F.when(value.rlike(shape), F.lit(least)) for _, shape, least in CLASSES])
-
-    def rank_of(value: Column) -> Column:
-        return F.when(value.rlike(CLASSES[0][1]), F.lit(len(FORMS))).otherwise(F.lit(len(FORMS) + 1))
+    def shape(value: Column) -> Column:
+        """Number of the first class that the whole string matches."""
+        return F.coalesce(*[F.when(value.rlike(pattern), F.lit(i)) for i, (_, pattern, _) in enumerate(CLASSES)])
 
-    candidates = _located(F.col("text"), CANDIDATE, 0, lambda value: bits(value).isNotNull() & ~value.rlike(ALLOWED))
-    judged = F.transform(candidates, lambda c: F.struct(c["start"].alias("start"), rank_of(c["value"]).alias("rank"),
-                                                         _random_part(c["value"], bits(c["value"])).alias("part")))
+    least, names = F.array(*[F.lit(bits) for *_, bits in CLASSES]), F.array(*[F.lit(name) for name, *_ in CLASSES])
+    candidates = _located(F.col("text"), CANDIDATE, 0, lambda value: shape(value).isNotNull() & ~value.rlike(ALLOWED))
+    shaped = F.transform(candidates, lambda c: F.struct(c["start"].alias("start"), c["value"].alias("value"), shape(c["value"]).alias("shape")))
+    judged = F.transform(shaped, lambda c: F.struct(c["start"].alias("start"), c["shape"].alias("shape"), _random_range(c["value"], F.get(least, c["shape"])).alias("part")))
     spans = F.transform(F.filter(judged, lambda c: c["part"]["first"].isNotNull()), lambda c: F.struct(
-        (c["start"] + c["part"]["first"]).alias("start"), c["rank"].alias("rank"), (c["start"] + c["part"]["last"]).alias("end"),
-        F.when(c["rank"] == len(FORMS), F.lit(CLASSES[0][0])).otherwise(F.lit(CLASSES[1][0])).alias("kind")).cast(SPAN[6:-1]))
+        (c["start"] + c["part"]["first"]).alias("start"), (c["shape"] + len(FORMS)).alias("rank"), (c["start"] + c["part"]["last"]).alias("end"),
+        F.get(names, c["shape"]).alias("kind")).cast(SPAN[6:-1]))
     rows = rows.withColumn("random", spans)
     added = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] <= r["start"]) & (k["end"] >= r["end"])))
     everything = F.array_sort(F.concat(F.col("known"), added))
