@@ -3,7 +3,8 @@
 Within each source the rows are put in a seeded random order and ranked.  A
 row's fractional rank is its place within its source, from 0 to 1.  Sorted by
 fractional rank, the sources interleave in proportion, so any cut of that order
-has the mixture of the whole.
+has the mixture of the whole.  Each source starts a little later than 0, by a
+fraction of its own, so that many small sources do not share a place.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0, rows_per_range:
     total = keys.count()
     buckets = max(1, total // rows_per_range)
     ranked = _ranked(keys, "stratum", "shuffled", buckets)
-    fraction = ranked.select("uid", F.lit(0).alias("all"), ((F.col("rank") + 0.5) / F.col("of")).alias("fraction"))
+    fraction = ranked.select("uid", F.lit(0).alias("all"), ((F.col("rank") + uniform(seed, F.col("stratum"))) / F.col("of")).alias("fraction"))
     placed = _ranked(fraction, "all", "fraction", buckets).withColumn("shard", F.floor(F.col("rank") * shards / F.lit(max(total, 1))))
     first = F.ceil(F.col("shard") * F.lit(total) / F.lit(shards))
     placed = placed.select("uid", F.col("shard").cast("int").alias("shard"), (F.col("rank") - first).cast("long").alias("slot"))
