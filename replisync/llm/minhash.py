@@ -144,7 +144,7 @@ def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(roots, "uid", "left").withColumn("component", F.coalesce("root", "uid")).drop("root")
 
 
-def _missing_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _missing_links(members: DataFrame, signed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links that connect similar members of one bucket that are still in different components.
 
     A large component of a bucket is dealt into blocks of its own, the small
@@ -165,7 +165,7 @@ def _missing_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, perce
     left = (dealt.withColumnRenamed("part", "p").join(meetings, ["bucket", "p"])
             .withColumn("side", F.when(F.col("p") == F.col("q"), 0).otherwise(1)).select(columns))
     right = dealt.withColumnRenamed("part", "q").join(meetings.where("p <> q"), ["bucket", "q"]).withColumn("side", F.lit(2)).select(columns)
-    groups = left.unionByName(right).join(nodes.select("uid", "sketch", "bands"), "uid").join(texts, "uid")
+    groups = left.unionByName(right).join(signed.select("uid", "sketch", "bands"), "uid").join(texts, "uid")
     return groups.groupBy("bucket", "p", "q").applyInArrow(_new_links(percent), "a bigint, b bigint")
 
 
@@ -187,8 +187,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # documents with equal sets are one node
     same = ["n", "set1", "set2"]
-    nodes = stored(signed.where("n > 0").groupBy(*same).agg(F.min_by(F.struct("uid", "bands", "sketch"), "uid").alias("node")).select(*same, "node.*"), "nodes")
-    placed = nodes.select("uid", F.explode("bands").alias("bucket"))
+    nodes = stored(signed.where("n > 0").groupBy(*same).agg(F.min("uid").alias("uid")), "nodes")
+    placed = signed.select("uid", "bands").join(nodes.select("uid"), "uid", "left_semi").select("uid", F.explode("bands").alias("bucket"))
     buckets = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("uid").alias("hub"), F.bit_xor(F.xxhash64("uid")).alias("all"))
                .where("members > 1").groupBy("members", "hub", "all").agg(F.min("bucket").alias("bucket")))
     members = stored(placed.join(buckets, "bucket").select("bucket", "members", "hub", "uid"), "buckets")
@@ -196,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # each document against the first of its buckets, then against all that it is not connected with yet
     links = stored(_verify(members.where("uid <> hub").select(F.col("hub").alias("a"), F.col("uid").alias("b")).distinct(), texts, percent), "links")
     unsettled = _with_component(members.where("members > 2").select("bucket", "uid"), links)
-    more = _missing_links(unsettled, nodes, texts, percent)
+    more = _missing_links(unsettled, signed, texts, percent)
     roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "uid")
 
     node_of = nodes.join(roots, "uid", "left").select(*same, F.coalesce("root", "uid").alias("component"))
