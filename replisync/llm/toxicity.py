@@ -67,8 +67,9 @@ def read(column: pa.Array) -> Reading:
     first = np.minimum(step * STRIDE, np.maximum(counts[row] - WINDOW, 0))
     place = first[:, None] + np.arange(WINDOW)
     index = np.minimum((np.cumsum(counts) - counts)[row][:, None] + place, max(0, len(number) - 1))
-    return Reading((words.hash[at] % np.uint64(SLOTS)).astype(np.int64), (np.concatenate(grams) % np.uint64(SLOTS)).astype(np.int64),
-                   np.concatenate(owners), np.where(place < counts[row][:, None], number[index] if len(number) else -1, -1), row)
+    # the training texts stay in memory like this, so numbers take 32 bits
+    return Reading((words.hash[at] % np.uint64(SLOTS)).astype(np.int32), (np.concatenate(grams) % np.uint64(SLOTS)).astype(np.int32),
+                   np.concatenate(owners).astype(np.int32), np.where(place < counts[row][:, None], number[index] if len(number) else -1, -1).astype(np.int32), row)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
