@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -41,6 +43,34 @@ def test_what_surrounds_an_article(page):
     assert main_text(page.format(ARTICLE), None) == ARTICLE_TEXT
 
 
+@pytest.mark.parametrize(("inside", "text"), [
+    ('<pre>x = 1 <span class="token comment"># one</span></pre>', "x = 1 # one"),
+    ('<p class="social-policy">On housing.</p>', "On housing."),
+    ('<div class="share-price"><p>It rose.</p></div>', "It rose."),
+    ('<table class="menu"><tr><td>Soup</td></tr></table>', "Soup"),
+    ('<div class="share-buttons">Send</div><ul class="comment-list"><li>Me too</li></ul><p class="ad">Buy</p><p>End.</p>', "End."),
+], ids=["code", "paragraph", "box", "table", "what does not belong"])
+def test_class_names_inside_an_article(inside, text):
+    assert main_text(f"<body><article>{ARTICLE}{inside}</article></body>", None) == f"{ARTICLE_TEXT}\n{text}"
+
+
+def test_headline_in_the_header_of_an_article():
+    page = "<body><header><h1>Site</h1></header><article><header><nav><h1>Menu</h1></nav><h1>Title</h1><p>By someone</p></header>{}</article></body>"
+    assert main_text(page.format(ARTICLE.partition("</h1>")[2]), None) == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize(("damage", "text"), [
+    ("<a " * 200_000, ""), ("<!" * 200_000, ""), ("<script " * 100_000, ""), ("<a b='" * 100_001, ""), ('<i class="' * 50_000, ""),
+    ("<div>" * 100_000 + "deep", "\ndeep"), ('<div class="nav">' * 50_000 + "x", ""), ("<b><div>" + "<i>" * 50_000 + "</b>" * 50_000, ""),
+    ("<div><h1>a</h1>" * 20_000, None),
+], ids=["open tags", "open declarations", "open scripts", "open quotes", "paired quotes", "deep", "deep menus", "stray ends", "deep headlines"])
+def test_damaged_pages_take_time_in_proportion(damage, text):
+    started = time.process_time()
+    found = main_text(f"<body><article>{ARTICLE}{damage}", None)
+    assert time.process_time() - started < 10
+    assert text is None or found == ARTICLE_TEXT + text
+
+
 @pytest.mark.parametrize("page", [
     '<body><div class="logo">Site</div><div class="post"><h1>Title</h1><p>lead</p><div class="entry-content">{}</div></div><div>All rights</div></body>',
     "<body><main><h1>Title</h1><p>lead</p><article>{}</article></main><div><p>About this site</p></div></body>",
