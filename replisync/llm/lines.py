@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from replisync.llm.frames import packed, unpacked
 
+#: Also ends lines of texts from Windows.
+WHITE_SPACE = " \t\r\f\v"
+
 
 def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """Remove every line that lies in a later occurrence of a window of ``window`` lines.
@@ -25,7 +28,7 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("window must be positive")
     key = F.xxhash64(F.lit("row"), F.col("doc_id"), F.col("text"))
     lines = F.split(F.col("text"), "\n", -1)
-    trimmed = docs.select(F.col("doc_id").alias("id"), key.alias("key"), F.transform(lines, lambda line: F.trim(line)).alias("lines"))
+    trimmed = docs.select(F.col("doc_id").alias("id"), key.alias("key"), F.transform(lines, lambda line: F.trim(line, F.lit(WHITE_SPACE))).alias("lines"))
 
     def fingerprint(at):
         part = F.slice("lines", at, window)
