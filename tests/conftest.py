@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["complaints", "replica_complaints", "claims_db", "source_defs", "sync_requests", "run_events",
-          "storage_listing"]
+          "storage_listing", "region", "nation", "customer", "supplier", "part", "orders", "lineitem"]
 
 
 def data_root() -> str:
