@@ -21,7 +21,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from replisync.llm.flat import ALPHANUMERIC, Texts, hashed, slices
 from replisync.llm.frames import packed, unpacked
 
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and between the starts of two: every passage of up to 17 words lies whole in one.
+WINDOW, STRIDE = 32, 16
 SLOTS, WIDTH, HIDDEN = 1 << 15, 8, 8
 #: Lengths, in bytes, of the character sequences of a word.
 GRAMS = (4, 5)
