@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from replisync.functions.columns import all_not_null, col
 from replisync.operators.merge import merge_upsert
 from replisync.plans import runlog, storage
+from replisync.sinks.replica_store import WriteResult, versions, write_version
 from replisync.streaming.sink import VersionedSink, latest_rows
 
 
@@ -132,6 +134,43 @@ def start_replica_sync(spark: SparkSession, rows: str, location: str, checkpoint
     return _start(_read(spark, rows, max_files_per_trigger), sink, checkpoint, "append", trigger_available)
 
 
+# -- changes -----------------------------------------------------------------
+def newest_changes(changes: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The change with the highest ``order`` of each key; among equals, that with the largest values.
+
+    A change with a NULL in its key names no row and is left out.
+    """
+    others = [c for c in changes.columns if c not in (*keys, order)]
+    newest = (changes.where(all_not_null(keys)).groupBy(*[col(k) for k in keys])
+              .agg(F.max(F.struct(col(order), *[col(c) for c in others])).alias("__newest")))
+    return newest.select(*[col(k) for k in keys], "__newest.*").select(*[col(c) for c in changes.columns])
+
+
+def start_change_log(spark: SparkSession, changes: str, location: str, checkpoint: str, keys: list[str], order: str = "seq",
+                     max_files_per_trigger: int | None = None, trigger_available: bool = True) -> StreamingQuery:
+    """Collect inserts, updates and deletes for :func:`publish_changes`, each batch cut down to the newest change of its keys.
+
+    The work of a batch follows its size, not the replica's.
+    """
+    sink = VersionedSink(location, lambda _, batch: newest_changes(batch, keys, order))
+    return _start(_read(spark, changes, max_files_per_trigger), sink, checkpoint, "append", trigger_available)
+
+
+def publish_changes(spark: SparkSession, log: str, replica: str, keys: list[str], order: str = "seq", kind: str = "kind") -> WriteResult:
+    """Write the rows that the collected changes leave as the next version of ``replica``, without reading the source.
+
+    For each key the change with the highest ``order`` decides: the ``kind``
+    "delete" leaves no row, any other one its values, NULLs included.  Deletes stay
+    in the log, so an older change that arrives later does not bring a row back,
+    and neither order of arrival nor repeated deliveries matter.
+    """
+    finished = [path for _, done, path in versions(spark, log) if done]
+    if not finished:
+        raise FileNotFoundError(f"no changes collected at {log}")
+    newest = newest_changes(spark.read.parquet(*finished), keys, order)
+    return write_version(newest.where(~col(kind).eqNullSafe("delete")).drop(order, kind), replica)
+
+
 def read_table_version(spark: SparkSession, location: str) -> DataFrame:
     """The current version a streaming sink has written."""
     df = VersionedSink(location).read(spark)

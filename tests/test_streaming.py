@@ -123,3 +123,18 @@ def test_batches_alone_give_the_newest_row_of_each_key(spark):
     for n, rows in enumerate([[(1, "a"), (None, "b")], [(1, "c"), (2, "d")], [(None, "e")]]):
         sink(spark.createDataFrame(rows, "id bigint, v string"), n)
     assert rows_of(latest_rows(spark, loc, ["id"])) == {(1, "c"): 1, (2, "d"): 1, (None, "e"): 1}
+
+
+def test_changes_in_any_order_leave_the_newest_state(spark):
+    schema = "v string, id bigint, seq int, kind string"
+    changes = [("a", 1, 1, "upsert"), ("b", 1, 3, "upsert"), (None, 1, 2, "delete"),
+               (None, 2, 2, "delete"), ("late", 2, 1, "upsert"),
+               ("c", 3, 1, "upsert"), (None, 3, 2, None), ("no key", None, 9, "upsert"), (None, 4, 1, "delete")]
+    for order in (changes, changes[::-1], changes[4:] + changes[:5]):
+        src, log, chk, replica = (work_dir(spark, f"t-changes-{part}") for part in ("src", "log", "chk", "replica"))
+        for part in (order[:4], order[4:]):  # the stream stops and starts again between them
+            spark.createDataFrame(part, schema).repartition(2).write.mode("append").parquet(src)
+            streams.start_change_log(spark, src, log, chk, ["id"], max_files_per_trigger=1).awaitTermination()
+            streams.publish_changes(spark, log, replica, ["id"])
+        found = streams.read_table_version(spark, replica)
+        assert found.columns == ["v", "id"] and rows_of(found) == {("b", 1): 1, (None, 3): 1}
