@@ -87,6 +87,11 @@ def _summed(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     return out
 
 
+def _by_gate(columns: np.ndarray, gates: int) -> np.ndarray:
+    """Columns of all gates side by side as one matrix per gate, each in one piece of memory."""
+    return np.ascontiguousarray(columns.reshape(len(columns), gates, HIDDEN).transpose(1, 0, 2))
+
+
 def _initial() -> dict[str, np.ndarray]:
     random = np.random.default_rng(9)
     shapes = {"words": (SLOTS, WIDTH), "grams": (SLOTS, WIDTH), "input": (2 * WIDTH, 6 * HIDDEN), "bias": (6 * HIDDEN,),
@@ -105,41 +110,42 @@ class Network:
     base: float = 0.0
 
     def _projected(self, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct word's input, and what it adds to the three gates of both directions."""
         w = self.weights
         grams = _summed(w["grams"][reading.grams], reading.gram_word, len(reading.word))
         inputs = np.hstack([w["words"][reading.word], grams])
-        return inputs, inputs @ w["input"] + w["bias"]
+        # one more row, which -1 picks: past the end of a text the first gate keeps the state as it is
+        past = np.repeat(np.float32([1e4, 0, 0, 1e4, 0, 0]), HIDDEN)
+        projected = np.vstack([inputs @ w["input"] + w["bias"], past])
+        return inputs, _by_gate(projected, 6)
 
-    def outputs(self, reading: Reading, windows: np.ndarray, trace: dict | None = None) -> np.ndarray:
-        """One number per window; ``trace`` keeps what ``learn`` needs."""
+    def outputs(self, reading: Reading, windows: np.ndarray, trace: dict | None = None, known: tuple | None = None) -> np.ndarray:
+        """One number per window; ``trace`` keeps what ``gradients`` needs, ``known`` is the reading's ``_projected``."""
         w, size = self.weights, len(windows)
-        inputs, projected = self._projected(reading)
-        mask = (windows >= 0).astype(np.float32)[:, :, None]
-        states, steps = np.zeros((WINDOW, size, 2 * HIDDEN), np.float32), {}
+        inputs, projected = known or self._projected(reading)
+        states, steps, places = np.zeros((2, WINDOW, size, HIDDEN), np.float32), {}, np.ascontiguousarray(windows.T)
         for side, name in enumerate(("forward", "backward")):
-            state, part = np.zeros((size, HIDDEN), np.float32), np.ascontiguousarray(projected[:, side * 3 * HIDDEN:(side + 1) * 3 * HIDDEN])
+            state, part, recurrent = np.zeros((size, HIDDEN), np.float32), projected[3 * side:3 * side + 3], _by_gate(w[name], 3)
             for t in range(WINDOW) if side == 0 else range(WINDOW - 1, -1, -1):
-                x, u, m = part[windows[:, t]], state @ w[name], mask[:, t]
-                gates = _sigmoid(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
-                keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-                new = np.tanh(x[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
-                after = state + m * (1 - keep) * (new - state)
+                x, u = part.take(places[t], axis=1), state @ recurrent
+                keep, reset = _sigmoid(x[:2] + u[:2])
+                new = np.tanh(x[2] + reset * u[2])
                 if trace is not None:
-                    steps[name, t] = state, keep, reset, new, u[:, 2 * HIDDEN:]
-                state = states[t, :, side * HIDDEN:(side + 1) * HIDDEN] = after
-        score = states @ w["attention"] + np.where(mask[:, :, 0].T > 0, 0, -1e9)
+                    steps[name, t] = state, keep, reset, new, u[2]
+                state = states[side, t] = new + keep * (state - new)
+        score = states[0] @ w["attention"][:HIDDEN] + states[1] @ w["attention"][HIDDEN:] + np.where(places >= 0, 0, np.float32(-1e9))
         share = np.exp(score - score.max(axis=0))
         share /= share.sum(axis=0)
-        pooled = np.einsum("tn,tnh->nh", share, states)
+        pooled = np.hstack([np.einsum("tn,tnh->nh", share, side) for side in states])
         if trace is not None:
-            trace.update(inputs=inputs, mask=mask, states=states, steps=steps, share=share, pooled=pooled)
+            trace.update(inputs=inputs, states=np.concatenate(states, axis=2), steps=steps, share=share, pooled=pooled)
         return pooled @ w["output"] + w["offset"]
 
     def gradients(self, reading: Reading, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean logistic loss over the windows."""
         w, trace = self.weights, {}
         error = ((_sigmoid(self.outputs(reading, windows, trace)) - labels) / len(labels)).astype(np.float32)
-        states, share, mask = trace["states"], trace["share"], trace["mask"]
+        states, share = trace["states"], trace["share"]
         out = {"output": error @ trace["pooled"], "offset": error.sum(keepdims=True)}
         pooled = error[:, None] * w["output"]
         by_share = np.einsum("nh,tnh->tn", pooled, states)
@@ -152,14 +158,13 @@ class Network:
             order = range(WINDOW - 1, -1, -1) if side == 0 else range(WINDOW)
             for t in order:
                 state, keep, reset, new, candidate = trace["steps"][name, t]
-                total, m = by_state[t, :, side * HIDDEN:(side + 1) * HIDDEN] + later, mask[:, t]
-                active = total * m
-                by_new = active * (1 - keep) * (1 - new * new)
-                by_keep = active * (state - new) * keep * (1 - keep)
+                total = by_state[t, :, side * HIDDEN:(side + 1) * HIDDEN] + later
+                by_new = total * (1 - keep) * (1 - new * new)
+                by_keep = total * (state - new) * keep * (1 - keep)
                 by_reset = by_new * candidate * reset * (1 - reset)
                 by_u = np.hstack([by_keep, by_reset, by_new * reset])
                 recurrent += state.T @ by_u
-                later = total * (1 - m) + active * keep + by_u @ w[name].T
+                later = total * keep + by_u @ w[name].T
                 inputs.append(np.hstack([by_keep, by_reset, by_new]))
             out[name] = recurrent
             index = np.concatenate([windows[:, t] for t in order])
@@ -173,7 +178,8 @@ class Network:
 
     def worst(self, reading: Reading, rows: int) -> tuple[np.ndarray, np.ndarray]:
         """Each row's largest output and the window it comes from (-1: a row without words)."""
-        outputs = np.concatenate([self.outputs(reading, reading.windows[at:at + 2048]) for at in range(0, len(reading.row), 2048)] or [np.zeros(0)])
+        known = self._projected(reading)
+        outputs = np.concatenate([self.outputs(reading, reading.windows[at:at + 2048], known=known) for at in range(0, len(reading.row), 2048)] or [np.zeros(0)])
         order = np.lexsort((outputs, reading.row))
         last = order[np.flatnonzero(np.diff(reading.row[order], append=-1))]
         top, value = np.full(rows, -1), np.zeros(rows)
