@@ -16,6 +16,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replisync.functions.columns import col
 from replisync.functions.naming import REPLICA_DIRS
 from replisync.operators.align import align_to_schema, rename_columns, with_new_columns
 from replisync.operators.keys import add_unique_key
@@ -25,7 +26,7 @@ from replisync.session import work_dir
 from replisync.sinks.replica_store import ReplicaStore
 from replisync.sinks.writes import table_overwrite
 from replisync.sources import paths
-from replisync.sources.csv import csv_scan, typed
+from replisync.sources.csv import DAMAGED, csv_scan, csv_scan_checked, damaged_rows, typed
 from replisync.sources.jdbc import jdbc_append, jdbc_scan, jdbc_table_exists
 from replisync.sources.listing import list_files
 from replisync.sources.table import preview_table, table_file_count
@@ -36,6 +37,9 @@ RUN_EVENT_SCHEMA = ("event_id bigint, request_id bigint, item_no int, source_typ
 REPORT_SCHEMA = ("item_no int, kind string, name string, action string, status string, "
                  "rows_written bigint, message string")
 
+#: Folder of the replica store that holds damaged rows, by dataset.
+QUARANTINE = "quarantine"
+
 
 class MissingDefinitionError(LookupError):
     """A replica exists but the dataset has no definition naming its key."""
@@ -105,11 +109,15 @@ class Replicator:
     With ``new_columns`` a merge adds the columns that only the source has, behind
     those of the replica; rows that the source does not hold have NULL there.  With
     ``deletes`` it also removes rows whose key left the source.
+
+    With ``set_aside`` damaged rows of a CSV do not fail its item: the sound ones are
+    replicated, and the others stored as the next version of ``quarantine/<name>``,
+    each with its original text and the reason.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, store: ReplicaStore,
                  definitions: dict[str, list[str]], run_log: str | None = None,
-                 new_columns: bool = False, deletes: bool = False):
+                 new_columns: bool = False, deletes: bool = False, set_aside: bool = False):
         self.spark = spark
         self.sources = sources
         self.store = store
@@ -117,6 +125,8 @@ class Replicator:
         self.run_log = run_log
         self.new_columns = new_columns
         self.merge = merge_with_deletes if deletes else merge_upsert
+        self.set_aside = set_aside
+        self.damaged: dict[str, DataFrame] = {}
         self.snapshots: dict[tuple[str, str], DataFrame] = {}
         self._last_event = 0
 
@@ -149,7 +159,7 @@ class Replicator:
             return path and self.spark.read.format(self.sources.table_format).load(path)
         if kind == "csv":
             path = landing_file(self.spark, self.sources, name)
-            source = path and csv_scan(self.spark, path, infer=False, **self.sources.csv_options)
+            source = path and self.csv_source(path, name)
         else:
             url, props = self.sources.jdbc_url, self.sources.jdbc_properties
             source = self.jdbc_source(name) if url and jdbc_table_exists(self.spark, url, name, props) else None
@@ -159,7 +169,19 @@ class Replicator:
         if source.rdd.getNumPartitions() == 1:  # one file or one connection; others are spread already
             source = source.repartition(self.spark.sparkContext.defaultParallelism)
         source.write.parquet(copy)
-        return self.spark.read.parquet(copy)
+        source = self.spark.read.parquet(copy)
+        if DAMAGED in source.columns:
+            self.damaged[name] = damaged_rows(source)
+            source = source.where(col(DAMAGED).isNull()).drop(DAMAGED)
+        return source
+
+    def csv_source(self, path: str, name: str) -> DataFrame:
+        """A landing file as text or, if damaged rows are set aside, checked against the types of its replica."""
+        if not self.set_aside:
+            return csv_scan(self.spark, path, infer=False, **self.sources.csv_options)
+        folder = REPLICA_DIRS["csv"]
+        fields = self.store.read(folder, name).schema.fields if self.store.exists(folder, name) else []
+        return csv_scan_checked(self.spark, path, {f.name: f.dataType for f in fields}, **self.sources.csv_options)
 
     def jdbc_source(self, name: str) -> DataFrame:
         """A database table, read in parallel slices over its numeric key when
@@ -193,13 +215,15 @@ class Replicator:
         source = self.read_source(kind, name) if name else None
         if source is None:
             return ItemResult(item_no, kind, name, "source_missing", "skipped")
-        folder = REPLICA_DIRS[kind]
+        folder, message = REPLICA_DIRS[kind], None
+        if kind == "csv" and self.set_aside:
+            message = f"{self.store.write(self.damaged[name], QUARANTINE, name).rows} damaged rows set aside"
         if not self.store.exists(folder, name):
             if kind == "csv":
                 source = typed(source, [*self.sources.text_columns, *self._keys_if_any(kind, name)])
             self.snapshots[kind, name] = source
             res = self.store.write(source, folder, name)
-            return ItemResult(item_no, kind, name, "full_load", "succeeded", res.rows)
+            return ItemResult(item_no, kind, name, "full_load", "succeeded", res.rows, message)
 
         keys = self._keys(kind, name)
         target = self.store.read(folder, name)
@@ -212,7 +236,7 @@ class Replicator:
         self.snapshots[kind, name] = source
         merged = self.merge(target, source, keys, dataset=f"{kind} {name}")
         res = self.store.write(merged, folder, name)
-        return ItemResult(item_no, kind, name, "merge", "succeeded", res.rows)
+        return ItemResult(item_no, kind, name, "merge", "succeeded", res.rows, message)
 
     def replicate_items(self, items: list[tuple[int, str | None, str | None]],
                         stop_on_error: bool = False, request_id: int | None = None) -> list[ItemResult]:
