@@ -31,3 +31,17 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_KEYS_SQL = """
 SELECT file_no, count(*) AS n FROM complaints WHERE file_no IS NOT NULL GROUP BY file_no HAVING count(*) > 1
 """
+
+
+def find_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that could be the merge key of tables without a usable one, written as definitions write them.
+
+    One row per table and smallest key; NULL for a table without any.
+    """
+    generated = {"complaints": "id", "claims_db": None, "orders": "o_orderkey", "lineitem": None, "part": "p_partkey"}
+    found = []
+    for name, key in generated.items():
+        table = read_table(spark, data_dir, name)
+        sets = keys.smallest_keys(table.drop(key) if key else table)
+        found += [(name, ",".join(columns)) for columns in sets] or [(name, None)]
+    return spark.createDataFrame(found, "name string, primary_key string")
