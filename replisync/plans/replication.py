@@ -89,11 +89,14 @@ def lake_table_path(spark: SparkSession, sources: Sources, name: str) -> str | N
 
 
 def landing_file(spark: SparkSession, sources: Sources, name: str) -> str | None:
-    """The CSV file directly in the landing folder that the job names ``name``; two such files are an error."""
+    """The CSV file directly in the landing folder that the job names ``name``; two such files are an error.
+
+    A folder of part files counts as one file, see :func:`replisync.plans.storage.joined_parts`.
+    """
     if not sources.landing:
         return None
     root = paths.qualify(spark, sources.landing).rstrip("/") + "/"
-    found = storage.landing_candidates(list_files(spark, sources.landing), root).where(F.col("name") == name)
+    found = storage.landing_candidates(storage.joined_parts(list_files(spark, sources.landing), root), root).where(F.col("name") == name)
     files = sorted(r["path"] for r in found.select("path").limit(2).collect())
     if len(files) > 1:
         raise ValueError(f"landing dataset {name!r} is ambiguous: {files}")
