@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replisync.operators.align import align_to_schema, rename_columns
-from replisync.plans.storage import landing_candidates
+from replisync.plans.storage import joined_parts, landing_candidates
 from replisync.sinks.replica_store import versions, write_version
 from replisync.sources import paths
 from replisync.sources.csv import csv_scan
@@ -39,12 +39,14 @@ def load_landing_files(spark: SparkSession, landing: str, location: str, schema:
     Rows keep their ``id``; new ones get higher ones.
 
     The header of each new file is read on its own; files with equal headers are
-    then read together.
+    then read together.  A folder ``<name>.csv`` of headed part files is one file,
+    and should be complete when it appears.
     """
     if {FILE, KEY} & {f.name.lower() for f in schema.fields}:
         raise ValueError(f"the columns {FILE} and {KEY} are made here")
     loaded = landed_rows(spark, location, schema)
-    found = landing_candidates(list_files(spark, landing), paths.qualify(spark, landing)).withColumn(FILE, F.element_at(F.split("path", "/"), -1))
+    root = paths.qualify(spark, landing).rstrip("/") + "/"
+    found = landing_candidates(joined_parts(list_files(spark, landing), root), root).withColumn(FILE, F.element_at(F.split("path", "/"), -1))
     new = found.join(loaded.select(FILE).distinct(), FILE, "left_anti").select("path").collect()
     by_header = defaultdict(list)
     for path in sorted(r["path"] for r in new):
@@ -52,7 +54,8 @@ def load_landing_files(spark: SparkSession, landing: str, location: str, schema:
     if not by_header:
         return loaded
     wanted = T.StructType([*schema.fields, T.StructField(FILE, T.StringType())])
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))  # the listing has it unescaped
+    inside = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))  # the listing has it unescaped
+    name = F.element_at(F.split(F.regexp_replace(inside, r"(?i)(\.csv)/[^/]+$", "$1"), "/"), -1)
     parts = [csv_scan(spark, files, infer=False, **options).withColumn(FILE, name) for files in by_header.values()]
     rows = reduce(DataFrame.unionByName, [align_to_schema(rename_columns(part, renames or {}), wanted) for part in parts])
     last = loaded.agg(F.max(KEY)).first()[0]

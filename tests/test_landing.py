@@ -86,3 +86,18 @@ def test_a_file_without_a_column_loads_nothing(spark):
     with pytest.raises(SchemaMismatchError):
         load_landing_files(spark, f"{root}/landing", f"{root}/table", SCHEMA)
     assert rows_of(landed_rows(spark, f"{root}/table", SCHEMA)) == Counter()
+
+
+def test_folder_of_parts_is_one_upload(spark):
+    from replisync.plans.replication import landing_file
+    from replisync.sources.csv import csv_scan, write_csv
+    root = work_dir(spark, "t-parts")
+    rows = spark.createDataFrame([(f"0{i}", i / 2, "two\nlines") for i in range(40)], "`File No.` string, n double, v string").coalesce(1)
+    write_csv(rows, f"{root}/landing/big 1.csv", maxRecordsPerFile="10")
+    path = landing_file(spark, Sources(landing=f"{root}/landing"), "Big 1")
+    read = csv_scan(spark, path, text_columns=["File No."])
+    assert path.endswith("/landing/big 1.csv") and rows_of(read) == rows_of(rows)
+    paths.touch(spark, f"{root}/landing/small.csv", "n,File No.\n7,x\n")
+    for _ in range(2):
+        loaded = load_landing_files(spark, f"{root}/landing", f"{root}/table", SCHEMA, {"File No.": "FileNo"})
+        assert Counter(r.file for r in loaded.collect()) == {"big 1.csv": 40, "small.csv": 1}
