@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from replisync.functions.columns import all_not_null, col, differs
+from replisync.functions.columns import all_not_null, col, differs, digest
 from replisync.operators.align import align_to_schema, same_types
 
 LEFT = "__left"
@@ -43,6 +43,19 @@ def restore_maps(df: DataFrame, template: DataFrame) -> DataFrame:
                       for c in df.columns])
 
 
+def _tagged(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of both sides in common types, with 1 in the column of their side and 0 in the other."""
+    cols = left.columns
+    one, other, fits = same_types(left, right)
+    side = [F.lit(None if fits else name).cast("string").alias(SHAPE) for name in ("left", "right")]
+    return (comparable(one).select(*[col(c) for c in cols], side[0], F.lit(1).alias(LEFT), F.lit(0).alias(RIGHT))
+            .unionByName(comparable(other).select(*[col(c) for c in cols], side[1], F.lit(0).alias(LEFT), F.lit(1).alias(RIGHT))))
+
+
+def _side_counts() -> list[Column]:
+    return [F.sum(side).cast("bigint").alias(side) for side in (LEFT, RIGHT)]
+
+
 def signed_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every distinct row of either side with its multiplicity on each side.
 
@@ -51,11 +64,7 @@ def signed_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     side lacks a column or its types have nothing in common, no row matches.
     """
     cols = left.columns
-    one, other, fits = same_types(left, right)
-    side = [F.lit(None if fits else name).cast("string").alias(SHAPE) for name in ("left", "right")]
-    tagged = (comparable(one).select(*[col(c) for c in cols], side[0], F.lit(1).alias(LEFT), F.lit(0).alias(RIGHT))
-              .unionByName(comparable(other).select(*[col(c) for c in cols], side[1], F.lit(0).alias(LEFT), F.lit(1).alias(RIGHT))))
-    counts = tagged.groupBy(*[col(c) for c in cols], SHAPE).agg(F.sum(LEFT).cast("bigint").alias(LEFT), F.sum(RIGHT).cast("bigint").alias(RIGHT))
+    counts = _tagged(left, right).groupBy(*[col(c) for c in cols], SHAPE).agg(*_side_counts())
     original = {f.name: f.dataType for f in comparable(left).schema.fields}
     return counts.select(*[col(c).try_cast(original[c]).alias(c) if original[c] != counts.schema[c].dataType else col(c) for c in cols], LEFT, RIGHT)
 
@@ -102,8 +111,11 @@ def surplus_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def multiset_report(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: ``source_rows``, ``target_rows``, ``missing_rows`` (left rows the
-    right lacks) and ``extra_rows`` (right rows the left lacks); empty inputs give 0."""
-    g = signed_counts(left, right)
+    right lacks) and ``extra_rows`` (right rows the left lacks); empty inputs give 0.
+
+    Only counts are asked for, so rows are grouped by their :func:`digest`."""
+    rows = _tagged(left, right)
+    g = rows.groupBy(*[d.alias(f"__digest_{i}") for i, d in enumerate(digest(rows, left.columns))], SHAPE).agg(*_side_counts())
     surplus = F.col(LEFT) - F.col(RIGHT)
     return g.agg(
         F.coalesce(F.sum(LEFT), F.lit(0)).cast("bigint").alias("source_rows"),
