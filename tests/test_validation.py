@@ -46,6 +46,14 @@ def test_nan_and_signed_zero_compare_equal(spark):
     assert multiset_report(s, r).first().missing_rows == 0
 
 
+def test_counts_tell_rows_apart_that_differ_in_where_null_is(spark):
+    schema = "a string, b string, c array<string>"
+    s = spark.createDataFrame([("x", None, None), (None, None, ["x", None])], schema)
+    r = spark.createDataFrame([(None, "x", None), (None, None, [None, "x"])], schema)
+    assert multiset_report(s, r).first()[2:] == (2, 2)
+    assert multiset_report(s, s).first()[2:] == (0, 0)
+
+
 def test_maps_are_compared_by_entries(spark):
     s = spark.createDataFrame([({"a": 1, "b": 2},)], "m map<string,int>")
     r = spark.createDataFrame([({"b": 2, "a": 1},)], "m map<string,int>")
