@@ -8,14 +8,15 @@ Semantics (plain equality on the key columns, update-all and insert-all):
 * a NULL source key never matches, so the row is inserted on every run;
 * a repeated source key that matches the target is ambiguous and refused.
 
-Plan shape: rows with a NULL key bypass the joins (they would otherwise all
-hash to one shuffle partition).  Only inner and anti joins are used, because
-adaptive execution can split a skewed partition of those (an outer join
-cannot be split on its preserved side's partner): matched source rows come
-from an inner join with the target's key column, one row per target copy,
-so a key held by a third of the target is spread over many tasks; unmatched
-source rows and kept target rows come from anti joins.  The source rows are
-shuffled once and that exchange serves both of their joins.
+Plan shape: the two sides are compared by their keys alone, and whole rows stay
+where they are as long as few of them need singling out.  Rows with a NULL key
+bypass the joins (they would otherwise all hash to one shuffle partition).  Kept
+target rows are found by their keys, and so are source rows whose key the target
+repeats, one for each target copy; all other source rows pass as they are.  Where
+either set of keys is too large to broadcast, those rows are shuffled instead.
+Only inner, semi and anti joins are used, because adaptive execution can split a
+skewed partition of those (an outer join cannot be split on its preserved side's
+partner), so a key held by a third of the target is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from replisync.operators.align import align_to_schema
 _SOURCE_COPIES = "source_copies"
 _TARGET_COPIES = "target_copies"
 
+#: Most keys that a merge broadcasts to find rows by.
+BROADCAST_KEYS = 2_000_000
+
 
 class MergeConflictError(RuntimeError):
     """A repeated source key matches the target, so the upsert is ambiguous."""
@@ -71,18 +75,34 @@ def raise_on_conflicts(target: DataFrame, source: DataFrame, keys: list[str],
             f"merge{what} refused: source key {found[0].asDict()} repeats and matches the target")
 
 
+def key_copies(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """How often each key without NULL occurs: ``keys..., source_copies, target_copies``."""
+    def tagged(df: DataFrame, in_source: int) -> DataFrame:
+        return df.filter(all_not_null(keys)).select(*[col(k) for k in keys], F.lit(in_source).alias(_SOURCE_COPIES),
+                                                    F.lit(1 - in_source).alias(_TARGET_COPIES))
+
+    return (tagged(target, 0).unionByName(tagged(source, 1)).groupBy(*[col(k) for k in keys])
+            .agg(F.sum(_SOURCE_COPIES).alias(_SOURCE_COPIES), F.sum(_TARGET_COPIES).alias(_TARGET_COPIES)))
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], *,
                  check: bool = True, dataset: str | None = None) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys`` and return the merged rows.
 
     The source is aligned to the target's schema by name (reordered and cast;
-    extra columns dropped, a missing column is an error).  With ``check`` the
-    duplicate guard runs first (one small action over the key columns only) and
-    raises :class:`MergeConflictError`; nothing is computed for the merge then.
+    extra columns dropped, a missing column is an error).  One small action over
+    the key columns only runs first, to choose how rows are found.  With ``check``
+    it also is the duplicate guard and raises :class:`MergeConflictError`; nothing
+    is computed for the merge then.
     """
     keys = check_keys(target, keys)
     src = align_to_schema(source, target.schema)
-    if check:
+    copies = key_copies(target, src, keys)
+    only_target = F.col(_SOURCE_COPIES) == 0
+    repeated = (F.col(_SOURCE_COPIES) > 0) & (F.col(_TARGET_COPIES) > 1)
+    found = copies.agg(F.count_if(only_target).alias("kept"), F.count_if(repeated).alias("repeated"),
+                       F.count_if((F.col(_SOURCE_COPIES) > 1) & (F.col(_TARGET_COPIES) > 0)).alias("ambiguous")).first()
+    if check and found["ambiguous"]:
         raise_on_conflicts(target, src, keys, dataset)
     cols = target.columns
     keyed = all_not_null(keys)
@@ -91,15 +111,22 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], *,
     target_keyed = target.filter(keyed)
     source_keyed = src.filter(keyed)
     target_keys = target_keyed.select(key_cols)
-    source_keys = source_keyed.select(key_cols)
 
-    kept = target_keyed.join(source_keys, keys, "left_anti")
-    matched = source_keyed.join(target_keys, keys, "inner")
-    inserted = source_keyed.join(target_keys, keys, "left_anti")
+    if found["kept"] <= BROADCAST_KEYS:
+        kept = target_keyed.join(F.broadcast(copies.filter(only_target).select(key_cols)), keys, "left_semi")
+    else:
+        kept = target_keyed.join(source_keyed.select(key_cols), keys, "left_anti")
+    if found["repeated"] <= BROADCAST_KEYS:
+        repeated_keys = F.broadcast(copies.filter(repeated).select(key_cols))
+        once = source_keyed.join(repeated_keys, keys, "left_anti")
+        per_copy = source_keyed.join(repeated_keys, keys, "left_semi").join(target_keys, keys, "inner")
+    else:
+        once = source_keyed.join(target_keys, keys, "left_anti")
+        per_copy = source_keyed.join(target_keys, keys, "inner")
     return (target.filter(~keyed)
             .unionByName(kept.select([col(c) for c in cols]))
-            .unionByName(matched.select([col(c) for c in cols]))
-            .unionByName(inserted.select([col(c) for c in cols]))
+            .unionByName(per_copy.select([col(c) for c in cols]))
+            .unionByName(once.select([col(c) for c in cols]))
             .unionByName(src.filter(~keyed)))
 
 
