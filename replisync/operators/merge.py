@@ -13,7 +13,9 @@ where they are as long as few of them need singling out.  Rows with a NULL key
 bypass the joins (they would otherwise all hash to one shuffle partition).  Kept
 target rows are found by their keys, and so are source rows whose key the target
 repeats, one for each target copy; all other source rows pass as they are.  Where
-either set of keys is too large to broadcast, those rows are shuffled instead.
+the keys of kept rows are too many to broadcast, a bitmap of their hashes decides for
+most rows and only the others are shuffled (see :func:`split_by_match`).  Where the
+repeated keys are too many, the source's rows are shuffled.
 Only inner, semi and anti joins are used, because adaptive execution can split a
 skewed partition of those (an outer join cannot be split on its preserved side's
 partner), so a key held by a third of the target is spread over many tasks.
@@ -21,7 +23,7 @@ partner), so a key held by a third of the target is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replisync.functions.columns import all_not_null, col, differs, digest
@@ -29,6 +31,7 @@ from replisync.operators.align import align_to_schema
 
 _SOURCE_COPIES = "source_copies"
 _TARGET_COPIES = "target_copies"
+_WORD = "__word"
 
 #: Most keys that a merge broadcasts to find rows by.
 BROADCAST_KEYS = 2_000_000
@@ -85,6 +88,42 @@ def key_copies(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFra
             .agg(F.sum(_SOURCE_COPIES).alias(_SOURCE_COPIES), F.sum(_TARGET_COPIES).alias(_TARGET_COPIES)))
 
 
+def split_by_match(target: DataFrame, copies: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Target rows whose key the source surely lacks, and those that only a join can decide; others are left out.
+
+    ``copies`` comes from :func:`key_copies`.  Keys are hashed to the bits of two
+    bitmaps, one for keys that the source holds and one for those that it lacks.  A
+    bit set in just one of them settles all its rows without a shuffle.  The bitmaps
+    have :data:`BROADCAST_KEYS` words of 64 bits.  Both results also have the
+    column ``__word``, the word of the row's key.
+    """
+    word, bit = _place(target, keys)
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    held = F.col(_SOURCE_COPIES) > 0
+    bitmaps = (copies.filter(F.col(_TARGET_COPIES) > 0).groupBy(word.alias(_WORD))
+               .agg(F.bit_or(F.when(held, one).otherwise(0)).alias("__held"), F.bit_or(F.when(held, 0).otherwise(one)).alias("__lacked")))
+    marked = target.join(F.broadcast(bitmaps), word == F.col(_WORD)).filter(F.getbit("__lacked", bit) == 1)
+    cols = [col(c) for c in target.columns] + [F.col(_WORD)]
+    return marked.filter(F.getbit("__held", bit) == 0).select(cols), marked.filter(F.getbit("__held", bit) == 1).select(cols)
+
+
+def _place(df: DataFrame, keys: list[str]) -> tuple[Column, Column]:
+    """The word and the bit in it that a key is hashed to."""
+    at = F.pmod(digest(df, keys)[0], F.lit(64 * BROADCAST_KEYS))
+    return F.shiftright(at, 6), at.bitwiseAND(63).cast("int")
+
+
+def rows_without_match(target: DataFrame, source: DataFrame, copies: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows whose key the source lacks, however many; few of them are shuffled."""
+    key_cols = [col(k) for k in keys]
+    if len(digest(target, keys)) > 2:  # some keys have no hash that agrees whenever they are equal
+        return target.join(source.select(key_cols), keys, "left_anti")
+    sure, unsure = split_by_match(target, copies, keys)
+    # equal keys have equal words; as the word comes from the bitmaps, this join can only follow theirs
+    held = source.select(*key_cols, _place(source, keys)[0].alias(_WORD))
+    return sure.unionByName(unsure.join(held, [*keys, _WORD], "left_anti")).drop(_WORD)
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], *,
                  check: bool = True, dataset: str | None = None) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys`` and return the merged rows.
@@ -115,7 +154,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], *,
     if found["kept"] <= BROADCAST_KEYS:
         kept = target_keyed.join(F.broadcast(copies.filter(only_target).select(key_cols)), keys, "left_semi")
     else:
-        kept = target_keyed.join(source_keyed.select(key_cols), keys, "left_anti")
+        kept = rows_without_match(target_keyed, source_keyed, copies, keys)
     if found["repeated"] <= BROADCAST_KEYS:
         repeated_keys = F.broadcast(copies.filter(repeated).select(key_cols))
         once = source_keyed.join(repeated_keys, keys, "left_anti")

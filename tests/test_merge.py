@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from replisync.operators import merge
 from replisync.operators.align import SchemaMismatchError
 from replisync.operators.merge import (MergeConflictError, merge_action_counts, merge_conflicts,
                                        merge_upsert)
@@ -93,6 +94,25 @@ def test_matches_model_and_is_idempotent(spark, target, source_map):
         assert rows_of(again) == rows_of(once)
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "string", "double", "string collate UTF8_LCASE"])
+def test_many_kept_keys(spark, monkeypatch, key_type):
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", 40)
+    target = spark.range(1000).selectExpr(f"cast(id % 900 as {key_type}) as id", "'old' as v").unionByName(
+        spark.createDataFrame([(None, "old")], "id string, v string").selectExpr(f"cast(id as {key_type}) as id", "v"))
+    source = spark.range(700, 950).selectExpr(f"cast(id as {key_type}) as id", "'new' as v")
+    merged = Counter((r.v, None if r.id is None else int(float(r.id))) for r in merge_upsert(target, source, ["id"]).collect())
+    assert merged == Counter([("old", i % 900) for i in range(1000) if i % 900 < 700] + [("old", None)] + [("new", i) for i in range(700, 950)])
+
+
+def test_most_kept_rows_need_no_join(spark, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", 150)
+    target, source = spark.range(1000), spark.range(750, 1000)
+    sure, unsure = merge.split_by_match(target, merge.key_copies(target, source, ["id"]), ["id"])
+    kept = {r.id for r in sure.collect()}
+    assert len(kept) > 700 and max(kept) < 750
+    assert unsure.count() < 100 and kept | {r.id for r in unsure.collect()} >= set(range(750))
+
+
 def test_unconvertible_value_fails(spark):
     from replisync.operators.align import align_to_schema
     target = spark.createDataFrame([(1, 2.5)], "id int, x double")
